@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+def equal_width_histogram(
+    df: DataFrame, keys: Sequence[str], value: str, bins: int, weight: str | None = None
+) -> DataFrame:
     """Bins of equal width from each group's minimum to maximum.
 
     Bin b holds lo + b w <= x < lo + (b + 1) w and the last bin also holds the maximum.
     When every value of a group is equal the range is widened by 0.5 each way. A value's
     bin is the number of inner edges lo + k w (k = 1 .. bins-1) at or below it, which is the
     definition itself, so edge values never move because of division rounding.
+    ``weight`` names a count column when rows stand for several equal values.
     Returns keys, bin, lower, upper, n with zero counts for empty bins.
     """
     keys = list(keys)
     x = F.col(value)
-    vals = df.select(*keys, x.cast("double").alias("_x"))
+    wt = F.col(weight) if weight else F.lit(1)
+    vals = df.select(*keys, x.cast("double").alias("_x"), wt.cast("long").alias("_wt"))
     rng = vals.groupBy(*keys).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     same = F.col("_mn") == F.col("_mx")
     rng = rng.select(
@@ -35,7 +39,7 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
         vals.join(rng, keys)
         .withColumn("bin", b.cast("int"))
         .groupBy(*keys, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_wt").alias("n"))
     )
     grid = rng.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (
