@@ -21,6 +21,13 @@ from pyspark.sql import functions as F
 
 from sparkstat.session import materialize
 
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Cache a small intermediate table; lineage inside one call is only a few passes deep."""
+    df = df.persist()
+    df.count()
+    return df
+
 _BUCKETS = 4096
 _CAP = 20000
 
@@ -44,7 +51,7 @@ def kth_smallest(
     stats = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    state = materialize(
+    state = _keep(
         ranks.select(*keys, F.col(rank).cast("long").alias("_r"))
         .join(stats, keys)
         .select(*keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), "_cnt")
@@ -87,7 +94,7 @@ def kth_smallest(
             Window.unboundedPreceding, Window.currentRow
         )
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
-        state = materialize(
+        state = _keep(
             big.join(hist, keys + ["_lo", "_hi"])
             .filter((F.col("_cum") - F.col("_c") <= F.col("_rel")) & (F.col("_rel") < F.col("_cum")))
             .select(
@@ -102,7 +109,7 @@ def kth_smallest(
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return materialize(out.withColumnRenamed("_r", rank))
+    return _keep(out.withColumnRenamed("_r", rank))
 
 
 def exact_quantiles(
@@ -126,7 +133,7 @@ def exact_quantiles(
     rank_list = F.array_distinct(
         F.array(*[F.floor(p).cast("long") for p in pos], *[F.ceil(p).cast("long") for p in pos])
     )
-    counts = materialize(counts)
+    counts = _keep(counts)
     ranks = counts.select(*keys, F.explode(rank_list).alias("_rank"))
     found = kth_smallest(vals, keys, "_v", ranks)
     table = found.groupBy(*keys).agg(
