@@ -21,8 +21,10 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.tolist()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.ndarray, list, tuple)):
