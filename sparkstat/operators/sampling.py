@@ -7,7 +7,7 @@ other engine can recompute it. Ties in the draw are broken by the key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ def holdout_membership(
     share: float,
     seed: int,
     groups: Sequence[str] = (),
-    quota: Column | None = None,
+    quota: Callable[[Column], Column] | DataFrame | None = None,
     inside: str = "validation",
     outside: str = "train",
     salt: Sequence[Column] = (),
@@ -68,15 +68,19 @@ def holdout_membership(
     """Mark exactly ``ceil(share * n)`` rows of each group (or ``quota``) with ``inside``.
 
     Rows are ranked by (draw, key) inside each group; the first ``quota`` rows are inside.
-    ``quota`` may be a column available after joining the group counts (``_n``).
+    ``quota`` is a function of the group row count, or a table of ``groups + ['_q']``.
     """
     groups = list(groups)
     drawn = df.withColumn("_h", draw(seed, F.col(key), *salt))
     join_keys = groups or ["_all"]
     if not groups:
         drawn = drawn.withColumn("_all", F.lit(0))
-    counts = drawn.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_q", quota if quota is not None else ceil_share(F.col("_n"), share))
+    if isinstance(quota, DataFrame):
+        counts = quota.withColumn("_all", F.lit(0)) if not groups else quota
+    else:
+        counts = drawn.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_n"))
+        rule = quota if quota is not None else (lambda n: ceil_share(n, share))
+        counts = counts.withColumn("_q", rule(F.col("_n")))
     ranked = rank_within_groups(drawn, groups, ["_h", key], "_pos")
     joined = ranked.join(counts.select(*join_keys, "_q"), join_keys)
     return joined.withColumn(
