@@ -26,11 +26,10 @@ def mean_center(points: DataFrame, keys: Sequence[str], coords: Sequence[str]) -
 
 def median_center(points: DataFrame, keys: Sequence[str], coords: Sequence[str]) -> DataFrame:
     """Coordinate-wise exact median (mean of the two middle values for an even count)."""
-    out = None
-    for c in coords:
-        med = exact_quantiles(points, keys, c, [0.5], [c]).drop("_n")
-        out = med if out is None else out.join(med, list(keys))
-    return out
+    keys = list(keys)
+    long = points.select(*keys, *coords).unpivot(keys, list(coords), "_coord", "_value")
+    med = exact_quantiles(long, keys + ["_coord"], "_value", [0.5], ["_med"])
+    return med.groupBy(*keys).pivot("_coord", list(coords)).agg(F.first("_med"))
 
 
 def aggregate_center(stat: Callable[[Column], Column]) -> CenterFn:

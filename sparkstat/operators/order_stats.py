@@ -32,40 +32,23 @@ _BUCKETS = 4096
 _CAP = 20000
 
 
-def kth_smallest(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ranks: DataFrame,
-    rank: str = "_rank",
-    buckets: int = _BUCKETS,
-    cap: int = _CAP,
-) -> DataFrame:
-    """For every row of ``ranks`` (keys, rank), the value of 0-based rank ``rank`` in its group.
-
-    ``values`` must hold non-NULL, non-NaN doubles in column ``value``. Returns
-    ``keys + [rank, '_val']`` and is materialised in the checkpoint folder.
-    """
-    keys = list(keys)
-    v = values.select(*keys, F.col(value).cast("double").alias("_v"))
-    stats = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    state = _keep(
-        ranks.select(*keys, F.col(rank).cast("long").alias("_r"))
-        .join(stats, keys)
-        .select(*keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), "_cnt")
-    )
+def _refine(v: DataFrame, keys: list[str], state: DataFrame, buckets: int, cap: int) -> DataFrame:
+    """Narrow each (group, rank) range until it holds one value or at most ``cap`` values."""
     settled = []
     for _ in range(64):
-        done = state.filter(F.col("_lo") == F.col("_hi")).select(
-            *keys, "_r", F.col("_lo").alias("_val")
-        )
-        settled.append(done)
-        open_ = state.filter(F.col("_lo") < F.col("_hi"))
-        small = open_.filter(F.col("_cnt") <= cap)
-        big = open_.filter(F.col("_cnt") > cap)
-        if small.take(1):
+        flags = state.agg(
+            F.max(F.when(F.col("_lo") == F.col("_hi"), 1).otherwise(0)).alias("done"),
+            F.max(F.when((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") <= cap), 1).otherwise(0)).alias("small"),
+            F.max(F.when((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > cap), 1).otherwise(0)).alias("big"),
+        ).first()
+        if flags is None:
+            break
+        if flags["done"]:
+            settled.append(
+                state.filter(F.col("_lo") == F.col("_hi")).select(*keys, "_r", F.col("_lo").alias("_val"))
+            )
+        if flags["small"]:
+            small = state.filter((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") <= cap))
             cand = (
                 v.join(small.select(*keys, "_r", "_lo", "_hi", "_rel"), keys)
                 .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
@@ -75,8 +58,9 @@ def kth_smallest(
             settled.append(
                 cand.select(*keys, "_r", F.element_at("_vals", F.col("_rel").cast("int") + 1).alias("_val"))
             )
-        if not big.take(1):
+        if not flags["big"]:
             break
+        big = state.filter((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > cap))
         ranges = big.select(*keys, "_lo", "_hi").distinct()
         half_lo = F.col("_lo") / 2
         width = F.col("_hi") / 2 - half_lo
@@ -98,10 +82,8 @@ def kth_smallest(
             big.join(hist, keys + ["_lo", "_hi"])
             .filter((F.col("_cum") - F.col("_c") <= F.col("_rel")) & (F.col("_rel") < F.col("_cum")))
             .select(
-                *keys,
-                "_r",
-                F.col("_bmin").alias("_lo"),
-                F.col("_bmax").alias("_hi"),
+                *keys, "_r",
+                F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
                 (F.col("_rel") - (F.col("_cum") - F.col("_c"))).alias("_rel"),
                 F.col("_c").alias("_cnt"),
             )
@@ -109,7 +91,34 @@ def kth_smallest(
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return _keep(out.withColumnRenamed("_r", rank))
+    return out
+
+
+def kth_smallest(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: DataFrame,
+    rank: str = "_rank",
+    buckets: int = _BUCKETS,
+    cap: int = _CAP,
+) -> DataFrame:
+    """For every row of ``ranks`` (keys, rank), the value of 0-based rank ``rank`` in its group.
+
+    ``values`` must hold non-NULL, non-NaN doubles in column ``value``. Returns
+    ``keys + [rank, '_val']``.
+    """
+    keys = list(keys)
+    v = values.select(*keys, F.col(value).cast("double").alias("_v"))
+    stats = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    state = _keep(
+        ranks.select(*keys, F.col(rank).cast("long").alias("_r"))
+        .join(stats, keys)
+        .select(*keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), "_cnt")
+    )
+    return _refine(v, keys, state, buckets, cap).withColumnRenamed("_r", rank)
 
 
 def exact_quantiles(
@@ -118,6 +127,8 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
+    buckets: int = _BUCKETS,
+    cap: int = _CAP,
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation at position p (n - 1).
 
@@ -125,19 +136,25 @@ def exact_quantiles(
     middle values. Returns ``keys + ['_n'] + names``; groups without values are absent.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(
+    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    stats = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
     pos = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
     rank_list = F.array_distinct(
         F.array(*[F.floor(p).cast("long") for p in pos], *[F.ceil(p).cast("long") for p in pos])
     )
-    counts = _keep(counts)
-    ranks = counts.select(*keys, F.explode(rank_list).alias("_rank"))
-    found = kth_smallest(vals, keys, "_v", ranks)
+    state = _keep(
+        stats.select(*keys, "_n", "_lo", "_hi", F.explode(rank_list).alias("_r")).select(
+            *keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), F.col("_n").alias("_cnt")
+        )
+    )
+    counts = state.groupBy(*keys).agg(F.max("_cnt").alias("_n"))
+    found = _refine(v, keys, state, buckets, cap)
     table = found.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", "_val"))).alias("_m")
+        F.map_from_entries(F.collect_list(F.struct("_r", "_val"))).alias("_m")
     )
     out = counts.join(table, keys)
     cols = []

@@ -41,9 +41,12 @@ def class_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     means = pts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("xs").alias("mean_x"), F.avg("ys").alias("mean_y")
     )
-    mx = exact_quantiles(pts, keys, "xs", [0.5], ["median_x"]).drop("_n")
-    my = exact_quantiles(pts, keys, "ys", [0.5], ["median_y"]).drop("_n")
-    return means.join(mx, keys).join(my, keys).select(*keys, "n", "mean_x", "mean_y", "median_x", "median_y")
+    long = pts.select(*keys, F.col("xs").alias("median_x"), F.col("ys").alias("median_y")).unpivot(
+        keys, ["median_x", "median_y"], "_coord", "_value"
+    )
+    med = exact_quantiles(long, keys + ["_coord"], "_value", [0.5], ["_med"])
+    wide = med.groupBy(*keys).pivot("_coord", ["median_x", "median_y"]).agg(F.first("_med"))
+    return means.join(wide, keys).select(*keys, "n", "mean_x", "mean_y", "median_x", "median_y")
 
 
 def sampled_start_points(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 0) -> DataFrame:

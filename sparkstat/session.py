@@ -43,10 +43,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return the re-read frame.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used by iterative operators so that each pass starts from stored data and lineage
     does not grow with the number of passes; a lost executor recomputes nothing older.
+    One write job, and the re-read frame carries file statistics for the planner.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/sparkstat-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
