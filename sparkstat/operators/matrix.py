@@ -40,8 +40,9 @@ def frobenius_symmetry(cells: DataFrame, key: str = "matrix_id", i: str = "i", j
 def _parts(cells: DataFrame, key: str, i: str, j: str, v: str) -> DataFrame:
     """Entries of S and K in coordinate form: (key, r, c, s, k), both orientations."""
     pairs = _pairs(cells, key, i, j, v)
-    s = (F.col("_apq") + F.col("_aqp")) / 2
-    k = (F.col("_apq") - F.col("_aqp")) / 2
+    diag = F.col("_p") == F.col("_q")
+    s = F.when(diag, F.col("_apq")).otherwise((F.col("_apq") + F.col("_aqp")) / 2)
+    k = F.when(diag, F.lit(0.0)).otherwise((F.col("_apq") - F.col("_aqp")) / 2)
     upper = pairs.select(key, F.col("_p").alias("r"), F.col("_q").alias("c"), s.alias("s"), k.alias("k"))
     lower = pairs.filter(F.col("_p") != F.col("_q")).select(
         key, F.col("_q").alias("r"), F.col("_p").alias("c"), s.alias("s"), (-k).alias("k")
