@@ -117,7 +117,7 @@ def full_inference(spark: SparkSession, data_dir: str, model: str = "extra_trees
     width = len(names)
     stats = _group_scaler(clean, ["_g"], width)
     train = _apply_scaler(clean, stats, ["_g"], width)
-    raw = read_table(spark, data_dir, "score_rows").dropDuplicates(["row_id"])
+    raw = read_table(spark, data_dir, "score_rows")
     bound = scoring_table(spark, data_dir).withColumn("_g", F.lit(0).cast("long"))
     score = _apply_scaler(bound, stats, ["_g"], width)
     if model == "linear":
@@ -214,7 +214,7 @@ def prediction_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from sparkstat.plans.training import linear_predictions
 
-    raw = read_table(spark, data_dir, "score_rows").dropDuplicates(["row_id"])
+    raw = read_table(spark, data_dir, "score_rows")
     pred = linear_predictions(spark, data_dir)
     out = raw.select("row_id", *FEATURES).join(pred.withColumnRenamed("prediction", "PREDICTIONS"), "row_id", "left")
     path = scratch_path(spark, "prediction-file")

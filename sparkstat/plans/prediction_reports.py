@@ -22,9 +22,13 @@ CLS_COLS = GROUP + ["pred_id", "actual_class", "predicted_class"]
 
 
 def regression_rows(spark: SparkSession, data_dir: str, usable: bool = True) -> DataFrame:
-    """Distinct regression predictions, optionally only pairs with both sides finite."""
+    """Distinct regression predictions, optionally only pairs with both sides finite.
+
+    Rows sharing a ``pred_id`` are full copies, so a hash ``distinct`` (combined map-side)
+    removes re-deliveries without a sort.
+    """
     p = read_table(spark, data_dir, "predictions")
-    rows = p.filter(F.col("task") == "regression").select(*REG_COLS).dropDuplicates(["pred_id"])
+    rows = p.filter(F.col("task") == "regression").select(*REG_COLS).distinct()
     if usable:
         rows = rows.filter(is_finite("actual") & is_finite("predicted"))
     return rows
@@ -36,7 +40,7 @@ def classification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         p.filter(F.col("task") == "classification")
         .select(*CLS_COLS)
-        .dropDuplicates(["pred_id"])
+        .distinct()
         .filter(F.col("actual_class").isNotNull() & F.col("predicted_class").isNotNull())
     )
 

@@ -14,7 +14,7 @@ from sparkstat.session import read_table
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted observations with re-delivered copies (same obs_id) counted once."""
-    return read_table(spark, data_dir, "weighted_obs").select("obs_id", "series", "x", "w").dropDuplicates(["obs_id"])
+    return read_table(spark, data_dir, "weighted_obs").select("obs_id", "series", "x", "w").distinct()
 
 
 def series_geometric_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def scaled_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean training rows whose embedding has the expected width and only finite values."""
     clean, _ = clean_training(spark, data_dir)
-    emb = read_table(spark, data_dir, "train_rows").select("row_id", "emb").dropDuplicates(["row_id"])
+    emb = read_table(spark, data_dir, "train_rows").select("row_id", "emb").distinct()
     ok = (F.size("emb") == EMBEDDING_WIDTH) & F.forall("emb", lambda v: is_finite(v))
     return clean.join(emb.filter(ok), "row_id").select(
         "row_id", F.concat("features", "emb").alias("features"), "label"
@@ -128,7 +128,7 @@ def _with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_features(spark: SparkSession, data_dir: str, tail: int = EMBEDDING_WIDTH) -> DataFrame:
     """Head and embedding tail of each row's feature array, and the two joined back."""
-    train = read_table(spark, data_dir, "train_rows").dropDuplicates(["row_id"]).filter(F.col("emb").isNotNull())
+    train = read_table(spark, data_dir, "train_rows").select("row_id", *FEATURES, "emb").distinct().filter(F.col("emb").isNotNull())
     feats = F.concat(F.array(*[F.col(c) for c in FEATURES]), F.col("emb"))
     rows = train.select("row_id", feats.alias("_f"))
     head, rest = T.split_tail(F.col("_f"), tail)

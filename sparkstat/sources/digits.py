@@ -14,7 +14,7 @@ def attach_labels(images: DataFrame, labels: DataFrame, width: int = PIXELS) ->
     Repeated label rows are identical copies and count once; unlabelled images, labels
     without an image and truncated scans are left out.
     """
-    lab = labels.select("image_id", "label").dropDuplicates(["image_id"])
+    lab = labels.select("image_id", "label").distinct()
     img = images.filter(F.size("pixels") == width).select(
         "image_id", F.transform("pixels", lambda p: p.cast("double")).alias("features")
     )
@@ -22,7 +22,7 @@ def attach_labels(images: DataFrame, labels: DataFrame, width: int = PIXELS) ->
 
 
 def attach_labels_with_scanner(images: DataFrame, labels: DataFrame, width: int = PIXELS) -> DataFrame:
-    lab = labels.select("image_id", "label").dropDuplicates(["image_id"])
+    lab = labels.select("image_id", "label").distinct()
     img = images.filter(F.size("pixels") == width).select(
         "image_id", "scanner", F.transform("pixels", lambda p: p.cast("double")).alias("features")
     )

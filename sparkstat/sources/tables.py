@@ -54,7 +54,7 @@ def clean_training_rows(
     """
     kept = drop_columns(train, drop, strict=True)
     names = list(features) if features is not None else numeric_feature_names(kept, [key, label])
-    rows = kept.select(key, *names, label).dropDuplicates([key])
+    rows = kept.select(key, *names, label).distinct()
     clean = rows.filter(all_finite(names + [label]))
     return clean.select(key, F.array(*[F.col(c).cast("double") for c in names]).alias("features"),
                         F.col(label).cast("double").alias("label")), names
@@ -70,7 +70,7 @@ def scoring_rows(score: DataFrame, features: Sequence[str], key: str = "row_id")
         key,
         F.array(*[finite_or_null(F.col(c).cast("double")) for c in feats]).alias("features"),
         all_finite(feats).alias("valid"),
-    ).dropDuplicates([key])
+    )
 
 
 def row_counts(train: DataFrame, drop: Sequence[str], checked: Sequence[str]) -> DataFrame:
