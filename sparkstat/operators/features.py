@@ -37,7 +37,8 @@ def variance_filter_fit(df: DataFrame, col: str, width: int, threshold: float) -
 
 
 def select_positions(features: Column, positions: Sequence[int]) -> Column:
-    return F.array(*[features.getItem(i) for i in positions])
+    """The values at ``positions`` as array<double>; an empty list still gives a typed array."""
+    return F.array(*[features.getItem(i) for i in positions]).cast("array<double>")
 
 
 def split_tail(features: Column, tail: int) -> tuple[Column, Column]:

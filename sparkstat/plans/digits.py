@@ -66,6 +66,17 @@ def variance_filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance_filtered_digits(spark, data_dir)[0]
 
 
+def variance_filter_positions(spark: SparkSession, data_dir: str, threshold: float = 10_000.0) -> DataFrame:
+    """Every pixel position with its population variance and whether the filter keeps it."""
+    d = labelled_digits(spark, data_dir)
+    long = d.select(F.posexplode("features").alias("position", "value"))
+    return long.groupBy("position").agg(F.var_pop("value").alias("variance")).select(
+        F.col("position").cast("int").alias("position"),
+        "variance",
+        F.coalesce(F.col("variance") > F.lit(threshold), F.lit(False)).alias("kept"),
+    )
+
+
 def fixed_count_split(spark: SparkSession, data_dir: str, count: int | None = None, seed: int = SEED) -> DataFrame:
     """Exactly min(count, n) random rows are 'train' (default 70% rounded down), the rest 'test'."""
     d = labelled_digits(spark, data_dir).select("image_id")

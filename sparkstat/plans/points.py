@@ -74,6 +74,11 @@ def kmedians_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cluster(spark, data_dir, median_center)[0].select("file_name", "line_no", "cluster")
 
 
+def kmedians_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final median centres, passes and converged flag of each file's k-medians run."""
+    return _cluster(spark, data_dir, median_center)[1]
+
+
 def midrange_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Lloyd loop with a caller-chosen centre: here the midrange (min + max) / 2."""
     midrange = aggregate_center(lambda c: (F.min(c) + F.max(c)) / 2)
@@ -102,6 +107,16 @@ def main_file_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_file_clustering(spark, data_dir)[0]
 
 
+def main_file_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres, passes and converged flag of the main file's two-group clustering."""
+    return main_file_clustering(spark, data_dir)[1]
+
+
+def main_file_cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary metrics of the main file's cluster ids scored against its class column."""
+    return main_file_clustering(spark, data_dir)[2]
+
+
 # Reference SQL (DuckDB). -------------------------------------------------------------------
 
 PARSED_POINTS_SQL = r"""

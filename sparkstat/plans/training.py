@@ -66,6 +66,12 @@ def assembled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled_features(spark, data_dir)[0]
 
 
+def assembled_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered feature names of the assembled array: named columns, then array columns."""
+    names = assembled_features(spark, data_dir)[1]
+    return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string")
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each clean column."""
     clean, names = clean_training(spark, data_dir)
