@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkstat.functions.impurity import entropy_of_counts
-from sparkstat.session import materialize
+from sparkstat.session import materialize, to_pandas
 
 Impurity = Callable[[Column], Column]
 BINS = 10
@@ -187,7 +187,7 @@ def _tree_arrays(nodes: DataFrame, columns: Sequence[str]) -> dict:
     count = nodes.count()
     if count > MAX_TREE_NODES:
         raise ValueError(f"tree has {count} nodes, above the broadcast limit {MAX_TREE_NODES}")
-    pdf = nodes.select(*columns).toPandas().sort_values("node_id")
+    pdf = to_pandas(nodes.select(*columns)).sort_values("node_id")
     return {c: pdf[c].to_numpy() for c in columns}
 
 

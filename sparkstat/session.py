@@ -53,3 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/sparkstat-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def to_pandas(df: DataFrame):
+    """Collect a model-sized result to the driver through Arrow.
+
+    Used for per-node statistics and node tables, which are bounded by the model, not the
+    data; Arrow transfer is many times faster than row-by-row collection.
+    """
+    return df.toArrow().to_pandas()
