@@ -14,7 +14,7 @@ from sparkstat.functions.numeric import is_finite, truncate_toward_zero
 from sparkstat.operators import metrics as M
 from sparkstat.operators.histogram import equal_width_histogram
 from sparkstat.operators.order_stats import rank_within_groups
-from sparkstat.session import read_table
+from sparkstat.session import materialize, read_table
 
 GROUP = ["run_id", "model", "iteration", "split"]
 REG_COLS = GROUP + ["pred_id", "actual", "predicted"]
@@ -80,8 +80,12 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, mean, min, max and population std of each metric across iterations."""
-    report = regression_report(spark, data_dir)
+    """Median, mean, min, max and population std of each metric across iterations.
+
+    The report is written once (it has one row per group and metric) so that the jobs of
+    the median do not each rescan the predictions.
+    """
+    report = materialize(regression_report(spark, data_dir))
     return M.metric_summary(report, ["run_id", "model", "split", "metric"])
 
 
