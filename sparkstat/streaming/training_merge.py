@@ -10,7 +10,7 @@ re-running a batch rewrites the same version, so it changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,18 @@ BUCKETS = 16
 
 
 def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order``; equal copies collapse."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(), F.col("_src").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """One row per key: the row with the greatest ``order``, then the arriving one; copies collapse.
+
+    A grouped maximum of a struct led by the ordering columns, so partial maxima are taken
+    before the shuffle and a key delivered very many times never gathers in one task.
+    """
+    others = [c for c in rows.columns if c not in (key, order, "_src")]
+    best = F.max(F.struct(F.col(order).alias("_o"), F.col("_src").alias("_s"), *[F.col(c) for c in others]))
+    top = rows.groupBy(key).agg(best.alias("_best"))
+    picked = {order: F.col("_best._o"), "_src": F.col("_best._s")}
+    return top.select(*[
+        F.col(key) if c == key else picked.get(c, F.col(f"_best.{c}")).alias(c) for c in rows.columns
+    ])
 
 
 def _manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
