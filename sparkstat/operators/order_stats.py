@@ -29,7 +29,8 @@ def _keep(df: DataFrame) -> DataFrame:
     return df
 
 _BUCKETS = 4096
-_CAP = 20000
+# At most this many values of one group (1.6 MB of doubles) are ever sorted in one task.
+_CAP = 200_000
 
 
 def _refine(v: DataFrame, keys: list[str], state: DataFrame, buckets: int, cap: int) -> DataFrame:
