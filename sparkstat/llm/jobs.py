@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstat.llm import decontaminate, embeddings, lines, sharding, simhash
+from sparkstat.llm import decontaminate, embeddings, language, lines, quality, sharding, simhash, tokenise, toxicity
 from sparkstat.session import read_table
 
 
@@ -14,6 +14,17 @@ def text_hash(text: Column) -> Column:
     return F.sha2(F.coalesce(text.cast("binary"), F.lit(b"")), 256)
 
 
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, from which no classifier learns."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents to learn from, with their quality and toxicity labels."""
+    marks = labels.select("doc_id", "quality", "toxic").where("doc_id is not null").dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(marks, "doc_id")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Shard and position of every document, beside the size and checksum of its text."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -51,3 +62,38 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of every embedding to others of cosine 0.95 or more, and its group."""
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", least=0.95)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Chance that a document is toxic, with dictionaries trained on labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(labelled_documents(docs, read_table(spark, data_dir, "labels")), "text", "toxic")
+    scored = toxicity.score_toxicity(docs, "text", model, keep=["doc_id"])
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text and its source; each language of a source is a path."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = quality.train(labelled_documents(docs, read_table(spark, data_dir, "labels")), "doc_id", "text", "quality")
+    scored = quality.score_quality(docs, "text", "source", "lang", weights, keep=["doc_id"])
+    return scored.withColumn("held_out", held_out(F.col("doc_id")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that state one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~held_out(F.col("doc_id"))), "doc_id", "text", "lang")
+    found = language.identify_languages(docs, "text", model, keep=["doc_id"])
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        F.col("language").alias("lang_pred"), F.col("similarity").alias("score"))
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives back exactly its text."""
+    words = tokenise.vocabulary(model_file)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    checked = tokenise.encode_and_check(docs, "text", words, keep=["doc_id"])
+    return checked.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")

@@ -97,3 +97,12 @@ def joined_texts(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     blank[1:] &= blank[:-1].copy()
     blank[0] = False
     return mapped[~blank]
+
+
+def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all of fewer, chosen by a hash of the key: the same on every run."""
+    total = df.count()
+    if total <= size:
+        return df
+    place = F.pmod(F.xxhash64(column(key), F.lit(17)), F.lit(1_000_000))
+    return df.where(place < round(1_000_000 * size / total))

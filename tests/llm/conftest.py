@@ -1,6 +1,13 @@
+import os
+
 import pytest
 
 
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_rows(spark):
     """Invented documents with nulls, empty and long texts, ties, repeated rows and extra
