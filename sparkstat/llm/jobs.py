@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstat.llm import decontaminate, embeddings, language, lines, quality, sharding, simhash, tokenise, toxicity
+from sparkstat.llm import decontaminate, embeddings, language, lines, passages, quality, sharding, simhash, tokenise, toxicity
 from sparkstat.session import read_table
 
 
@@ -97,3 +97,9 @@ def tokenised_documents(spark: SparkSession, data_dir: str, model_file: str | No
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     checked = tokenise.encode_and_check(docs, "text", words, keep=["doc_id"])
     return checked.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")
+
+
+def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in 50-byte passages of earlier ones, and a digest of the rest."""
+    found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), "doc_id", "text", length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
