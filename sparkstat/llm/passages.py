@@ -93,7 +93,8 @@ class Block:
         words = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
         start, end = self.first[rows], self.last[rows] + self.length
         back = range(8, self.length - TRIGGER + 15, 8)
-        key = (end - start).astype(np.uint64)
+        # Spread over all bits, or the length could cancel out a difference in the first bytes.
+        key = (end - start).astype(np.uint64) * MIX[1]
         for at in [start + i for i in range(0, self.length - 7, 8)] + [end - i for i in back]:
             key = (key ^ words[at]) * MIX[0]
             key ^= key >> np.uint64(31)
