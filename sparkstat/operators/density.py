@@ -70,7 +70,7 @@ def gaussian_kde(
     stats = vals.groupBy("_key").agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_sd"),
         F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
-    ).filter((F.col("_n") >= 2) & (F.col("_sd") > 0))
+    ).filter((F.col("_n") >= 2) & (F.col("_hi") > F.col("_lo")) & (F.col("_sd") > 0))
     if bandwidth_factor is None:
         factor = scott_factor(F.col("_n"))
     elif callable(bandwidth_factor):

@@ -19,7 +19,8 @@ def standard_scaler_fit(df: DataFrame, col: str, width: int) -> tuple[list[float
     """Per-position mean and population std; a constant position gets divisor 1."""
     aggs = []
     for i in range(width):
-        aggs += [F.avg(F.col(col)[i]).alias(f"m{i}"), F.stddev_pop(F.col(col)[i]).alias(f"s{i}")]
+        x = F.col(col)[i]
+        aggs += [F.avg(x).alias(f"m{i}"), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).alias(f"s{i}")]
     r = df.agg(*aggs).first()
     means = [float(r[f"m{i}"]) for i in range(width)]
     stds = [float(r[f"s{i}"]) if r[f"s{i}"] else 1.0 for i in range(width)]

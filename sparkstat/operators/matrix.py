@@ -97,6 +97,8 @@ def _power_norms(parts: DataFrame, key: str, value: str, iterations: int, tol: f
             if worst is None or worst < tol:
                 break
         prev = est
+    else:
+        raise RuntimeError(f"spectral norms did not settle within {iterations} iterations")
     return est
 
 

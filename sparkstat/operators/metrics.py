@@ -34,7 +34,8 @@ def r2_col(actual: str = "actual", predicted: str = "predicted") -> Column:
     """1 - SSE/SST; for a constant target 1 when every prediction is exact, else 0."""
     var_y = F.var_pop(actual)
     exact = F.max(F.abs(_err(actual, predicted))) == 0
-    return F.when(var_y == 0, F.when(exact, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
+    # The variance of equal values is not always exactly 0 when partial sums are merged.
+    return F.when(F.min(actual) == F.max(actual), F.when(exact, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
         F.lit(1.0) - F.try_divide(mse_col(actual, predicted), var_y)
     )
 

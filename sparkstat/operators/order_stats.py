@@ -14,9 +14,10 @@ the order columns) plus a small table of per-partition offsets.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstat.session import materialize
@@ -33,10 +34,30 @@ _BUCKETS = 4096
 _CAP = 200_000
 
 
+def _bucket(v: Column, lo: Column, hi: Column, buckets: int, by_sign: bool) -> Column:
+    """The bucket of ``v`` in its range; the smallest and largest value never share one, so that
+    every pass narrows the range.
+
+    Buckets have equal widths, or equal ratios where the range spans many magnitudes. After
+    the first pass, a range around zero is split by sign to reach such a range.
+    """
+    def even(x: Column, low: Column, high: Column) -> Column:
+        return F.floor(F.try_divide(x / 2 - low / 2, high / 2 - low / 2) * buckets)
+
+    spread = F.greatest(F.abs(lo), F.abs(hi)) / buckets > F.least(F.abs(lo), F.abs(hi))
+    ratio = F.when(lo > 0, even(F.log(v), F.log(lo), F.log(hi))).otherwise(even(-F.log(-v), -F.log(-lo), -F.log(-hi)))
+    inner = F.when(((lo > 0) | (hi < 0)) & spread, ratio)
+    if by_sign:
+        inner = inner.when((lo <= 0) & (hi >= 0), F.signum(v) + 1)
+    inner = F.coalesce(inner.otherwise(even(v, lo, hi)), F.lit(1))
+    inside = F.greatest(F.least(inner, F.lit(buckets - 1)), F.lit(0))
+    return F.when(v == lo, F.lit(0)).when(v == hi, F.lit(buckets - 1)).otherwise(inside).cast("int")
+
+
 def _refine(v: DataFrame, keys: list[str], state: DataFrame, buckets: int, cap: int) -> DataFrame:
     """Narrow each (group, rank) range until it holds one value or at most ``cap`` values."""
     settled = []
-    for _ in range(64):
+    for step in itertools.count():
         flags = state.agg(
             F.max(F.when(F.col("_lo") == F.col("_hi"), 1).otherwise(0)).alias("done"),
             F.max(F.when((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") <= cap), 1).otherwise(0)).alias("small"),
@@ -63,11 +84,7 @@ def _refine(v: DataFrame, keys: list[str], state: DataFrame, buckets: int, cap:
             break
         big = state.filter((F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > cap))
         ranges = big.select(*keys, "_lo", "_hi").distinct()
-        half_lo = F.col("_lo") / 2
-        width = F.col("_hi") / 2 - half_lo
-        bucket = F.least(
-            F.floor((F.col("_v") / 2 - half_lo) / width * buckets), F.lit(buckets - 1)
-        ).cast("int")
+        bucket = _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets, by_sign=step > 0)
         hist = (
             v.join(ranges, keys)
             .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

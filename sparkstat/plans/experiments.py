@@ -31,7 +31,8 @@ SUMMARY_METRICS = ("mse", "mae", "r2")
 def _group_scaler(train: DataFrame, keys: list[str], width: int) -> DataFrame:
     aggs = []
     for i in range(width):
-        aggs += [F.avg(F.col("features")[i]).alias(f"_m{i}"), F.stddev_pop(F.col("features")[i]).alias(f"_s{i}")]
+        x = F.col("features")[i]
+        aggs += [F.avg(x).alias(f"_m{i}"), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).alias(f"_s{i}")]
     return train.groupBy(*keys).agg(*aggs)
 
 
@@ -168,7 +169,7 @@ def svd_sweep(spark: SparkSession, data_dir: str, ks=(0, 1, 2, 3), iterations: i
         "features",
         F.array(*[sum((F.element_at("_p", r * width + c + 1) * F.col("features")[c] for c in range(width)), F.lit(0.0))
                   for r in range(width)]),
-    ).drop("_p").withColumn("_kg", F.col("k") * 1000 + F.col("iteration"))
+    ).drop("_p").withColumn("_kg", F.col("k") * iterations + F.col("iteration"))
     train = moved.filter(F.col("split") == "train")
     stats = _group_scaler(train, ["_kg"], width)
     scaled = materialize(_apply_scaler(moved, stats, ["_kg"], width))

@@ -110,8 +110,10 @@ def mean_baseline(spark: SparkSession, data_dir: str, iterations: int = 10) -> D
     clean, _ = clean_training(spark, data_dir)
     val = repeated_splits(clean, iterations).filter(F.col("split") == "validation").join(clean, "row_id")
     return val.groupBy("iteration").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("label").alias("c"), F.var_pop("label").alias("mse"),
-    ).withColumn("r2", F.when(F.col("mse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        F.count(F.lit(1)).alias("n"), F.avg("label").alias("c"),
+        F.when(F.min("label") == F.max("label"), F.lit(0.0)).otherwise(F.var_pop("label")).alias("mse"),
+        F.when(F.min("label") == F.max("label"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("r2"),
+    )
 
 
 def scaled_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkstat.functions.numeric import is_finite
+from sparkstat.session import read_if_present
 
 GROUP = ["run_id", "model", "iteration", "split"]
 
@@ -25,11 +26,8 @@ def _paths(root: str) -> dict:
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.filter(F.col("batch_id") < batch_id)
+    df = read_if_present(spark, path)
+    return None if df is None else df.filter(F.col("batch_id") < batch_id)
 
 
 def _process(root: str):

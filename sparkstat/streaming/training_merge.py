@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkstat.session import read_if_present
+
 BUCKETS = 16
 
 
 def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order``, then the arriving one; copies collapse.
+    """One row per key: the row with the greatest ``order``, then the stored one; copies collapse.
 
     A grouped maximum of a struct led by the ordering columns, so partial maxima are taken
     before the shuffle and a key delivered very many times never gathers in one task.
@@ -33,9 +35,8 @@ def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(f"{root}/manifest")
-    except Exception:
+    m = read_if_present(spark, f"{root}/manifest")
+    if m is None:
         return None
     if before is not None:
         m = m.filter(F.col("batch_id") < before)
@@ -63,14 +64,14 @@ def _process(root: str, key: str, order: str, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = batch.columns
-        arriving = batch.withColumn("_src", F.lit(1))
+        arriving = batch.withColumn("_src", F.lit(0))
         arriving = _latest(arriving, key, order).withColumn("b", F.pmod(F.xxhash64(key), F.lit(buckets)))
         arriving = arriving.persist()
         touched = sorted(r["b"] for r in arriving.select("b").distinct().collect())
         stored = read_table(spark, root, before=batch_id, buckets=touched)
         merged = arriving
         if stored is not None:
-            old = stored.select(*cols).withColumn("_src", F.lit(0)).withColumn("b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            old = stored.select(*cols).withColumn("_src", F.lit(1)).withColumn("b", F.pmod(F.xxhash64(key), F.lit(buckets)))
             merged = old.unionByName(arriving)
         merged = _latest(merged, key, order).drop("_src")
         merged.write.mode("overwrite").partitionBy("b").parquet(f"{root}/versions/batch_id={batch_id}")
