@@ -81,27 +81,31 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=words, **options)
 
 
-def _dictionaries(counts: dict[str, tuple[int, int]], texts: tuple[int, int], lift: float, least: int) -> ToxicityModel:
+def _dictionaries(counts: dict[str, tuple[int, int]], texts: tuple[int, int], lift: float, least: int,
+                  share: float) -> ToxicityModel:
     """Dictionaries of the windows typical of each side, the most common ones last."""
     toxic, ordinary = [], []
     for window, (plain, marked) in counts.items():
-        typical = marked * texts[0] >= lift * (plain + 0.5) * max(texts[1], 1)
-        if typical and marked >= least:
+        # A few ordinary texts may hold a window by chance, so their count is taken low.
+        usual = max(plain - plain**0.5, 0.25)
+        typical = marked * texts[0] >= lift * usual * max(texts[1], 1)
+        if typical and marked >= max(least, share * texts[1]):
             toxic.append((marked, window))
         elif plain >= least:
             ordinary.append((plain, window))
     return ToxicityModel([w for _, w in sorted(toxic)], [w for _, w in sorted(ordinary)])
 
 
-def train(labelled: DataFrame, text: str, label: str, lift: float = 20.0, least: int = 4,
+def train(labelled: DataFrame, text: str, label: str, lift: float = 100.0, least: int = 4, share: float = 0.015,
           windows: int = 50_000) -> ToxicityModel:
     """Learn from texts whose ``label`` is 1 (toxic) or 0; rows with a null label are left out.
 
     A window enters the toxic dictionary if its share of toxic texts is ``lift`` times that of
-    ordinary ones, and the ordinary dictionary otherwise, if it occurs in ``least`` texts. Only
-    the ``windows`` most common ones are considered for either. Probabilities come from
-    texts that the dictionaries in use were not trained on: each half is scored with the
-    dictionaries of the other half, and the final ones are trained on both.
+    ordinary ones and at least ``share``, and the ordinary dictionary if it is not typical of
+    toxic texts; either way it must occur in ``least`` texts. Only the ``windows`` most common
+    ones are considered for either. Probabilities come from texts that the dictionaries in use
+    were not trained on: each half is scored with the dictionaries of the other half, and the
+    final ones are trained on both.
     """
     rows = labelled.where(column(label).isin(0, 1)).select(
         column(text).cast("string").alias("text"), column(label).cast("int").alias("label"),
@@ -128,7 +132,7 @@ def train(labelled: DataFrame, text: str, label: str, lift: float = 20.0, least:
 
     def trained(parts: tuple[int, ...]) -> ToxicityModel:
         both = lambda n: (sum(n[2 * p] for p in parts), sum(n[2 * p + 1] for p in parts))
-        return _dictionaries({w: both(n) for w, n in common.items()}, both(total), lift, least)
+        return _dictionaries({w: both(n) for w, n in common.items()}, both(total), lift, least, share)
 
     halves = rows.sparkSession.sparkContext.broadcast([trained((1,)), trained((0,))])
 
