@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstat.llm import decontaminate, embeddings, language, lines, passages, quality, sharding, simhash, tokenise, toxicity
-from sparkstat.session import read_table
+from sparkstat.llm.textbatch import bounded_sample
+from sparkstat.session import materialize, read_table
 
 
 def text_hash(text: Column) -> Column:
@@ -19,10 +20,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents to learn from, with their quality and toxicity labels."""
-    marks = labels.select("doc_id", "quality", "toxic").where("doc_id is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(marks, "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = 100_000) -> DataFrame:
+    """Documents to learn from, with their quality and toxicity labels.
+
+    About ``sample`` of the labelled documents are taken, all if there are fewer, chosen by a
+    hash of their id. The labels are chosen before the join and broadcast, which ``sample``
+    bounds, so texts stay where they are.
+    """
+    marks = labels.select("doc_id", "quality", "toxic").where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
+    chosen = materialize(bounded_sample(marks, "doc_id", sample))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
