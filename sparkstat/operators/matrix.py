@@ -50,7 +50,7 @@ def _parts(cells: DataFrame, key: str, i: str, j: str, v: str) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def _dense_norms(pdf: pd.DataFrame) -> pd.DataFrame:
+def _dense_norms(pdf: pd.DataFrame, order: int | str) -> pd.DataFrame:
     n = int(max(pdf["r"].max(), pdf["c"].max())) + 1
     s = np.zeros((n, n))
     k = np.zeros((n, n))
@@ -59,7 +59,7 @@ def _dense_norms(pdf: pd.DataFrame) -> pd.DataFrame:
     s[r, c] = pdf["s"].to_numpy()
     k[r, c] = pdf["k"].to_numpy()
     return pd.DataFrame(
-        {"_id": [pdf["_id"].iloc[0]], "_s": [float(np.linalg.norm(s, 2))], "_k": [float(np.linalg.norm(k, 2))]}
+        {"_id": [pdf["_id"].iloc[0]], "_s": [float(np.linalg.norm(s, order))], "_k": [float(np.linalg.norm(k, order))]}
     )
 
 
@@ -123,7 +123,7 @@ def spectral_symmetry(
     small = sized.filter(F.col("_width") <= dense_width_cap).select(
         F.col(key).alias("_id"), "r", "c", "s", "k"
     )
-    dense = small.groupBy("_id").applyInPandas(_dense_norms, "_id string, _s double, _k double")
+    dense = small.groupBy("_id").applyInPandas(lambda pdf: _dense_norms(pdf, 2), "_id string, _s double, _k double")
     dense = dense.withColumnRenamed("_id", key)
     wide = sized.filter(F.col("_width") > dense_width_cap).drop("_width")
     all_ids = width.select(key)
@@ -137,3 +137,37 @@ def spectral_symmetry(
         dense = dense.unionByName(big)
     out = all_ids.join(dense, key, "left")
     return out.select(key, F.try_divide(F.col("_s"), F.col("_s") + F.col("_k")).alias("score"))
+
+
+def sum_and_nuclear_symmetry(
+    cells: DataFrame,
+    key: str = "matrix_id",
+    i: str = "i",
+    j: str = "j",
+    v: str = "v",
+    dense_width_cap: int = DENSE_WIDTH_CAP,
+) -> DataFrame:
+    """Scores under the norms 1, -1, inf, -inf and nuc, one row per matrix and ``norm``.
+
+    1 and -1 are the largest and smallest column sum of absolute values, inf and -inf those of
+    the rows, which are equal here because S is symmetric and K antisymmetric. Rows and columns
+    without cells count with sum 0. ``nuc``, the sum of the singular values, needs a whole
+    matrix in one task, so matrices wider than ``dense_width_cap`` are an error.
+    """
+    parts = materialize(_parts(cells, key, i, j, v))
+    widest = parts.agg(F.max("c") + 1).first()[0] or 0
+    if widest > dense_width_cap:
+        raise ValueError(f"nuclear norms need matrices of width {dense_width_cap} or less, not {widest}")
+    sums = parts.groupBy(key, "c").agg(F.sum(F.abs("s")).alias("_s"), F.sum(F.abs("k")).alias("_k"))
+    full = F.count(F.lit(1)) == F.max("c") + 1
+    ends = sums.groupBy(key).agg(
+        F.struct(F.max("_s").alias("_s"), F.max("_k").alias("_k")).alias("_most"),
+        F.struct(*[F.when(full, F.min(x)).otherwise(0.0).alias(x) for x in ("_s", "_k")]).alias("_least"),
+    )
+    norms = {"1": "_most", "inf": "_most", "-1": "_least", "-inf": "_least"}
+    named = F.array(*[F.struct(F.lit(n).alias("norm"), F.col(c).alias("_n")) for n, c in norms.items()])
+    summed = ends.select(key, F.inline(named)).select(key, "norm", "_n._s", "_n._k")
+    dense = parts.select(F.col(key).alias("_id"), "r", "c", "s", "k").groupBy("_id").applyInPandas(
+        lambda pdf: _dense_norms(pdf, "nuc"), "_id string, _s double, _k double")
+    both = summed.unionByName(dense.select(F.col("_id").alias(key), F.lit("nuc").alias("norm"), "_s", "_k"))
+    return both.select(key, "norm", F.try_divide(F.col("_s"), F.col("_s") + F.col("_k")).alias("score"))

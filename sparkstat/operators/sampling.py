@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstat.operators.order_stats import rank_within_groups
@@ -33,6 +33,25 @@ def floor_share(n: Column, share: float) -> Column:
     return F.floor(n * F.lit(fr.numerator) / F.lit(fr.denominator)).cast("long")
 
 
+def stratified_quotas(counts: DataFrame, label: str, n: str, share: float) -> DataFrame:
+    """How many rows of each class to draw (``_q``), together exactly ceil(share * all rows).
+
+    Every class gets its share rounded down; the rows still missing go to the classes with the
+    largest remainders, ties to the smaller label. ``counts`` has one row per class.
+    """
+    fr = Fraction(share).limit_denominator(1_000_000)
+    everything = Window.partitionBy(F.lit(0))
+    q = counts.select(
+        label,
+        F.floor(F.col(n) * fr.numerator / fr.denominator).cast("long").alias("_base"),
+        F.pmod(F.col(n) * fr.numerator, F.lit(fr.denominator)).alias("_rem"),
+        ceil_share(F.sum(n).over(everything), share).alias("_total"),
+    )
+    q = q.withColumn("_left", F.col("_total") - F.sum("_base").over(everything))
+    q = q.withColumn("_order", F.row_number().over(everything.orderBy(F.desc("_rem"), label)))
+    return q.select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0)).alias("_q"))
+
+
 def first_k_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank_col: str = "rank") -> DataFrame:
     """The ``k`` smallest rows of each group by ``order`` (unique within a group), ranked 0..k-1.
 

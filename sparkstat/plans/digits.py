@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstat.functions.impurity import entropy_of_counts, gini_of_counts
 from sparkstat.operators import tree as TREE
 from sparkstat.operators.features import select_positions, variance_filter_fit
-from sparkstat.operators.sampling import ceil_share, floor_share, holdout_membership
+from sparkstat.operators.sampling import floor_share, holdout_membership, stratified_quotas
 from sparkstat.session import read_table, scratch_path
 from sparkstat.sources.digits import PIXELS, alignment_report, attach_labels, attach_labels_with_scanner
 
@@ -92,19 +92,7 @@ def stratified_split(spark: SparkSession, data_dir: str, share: float = 0.3, see
     counts = d.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
     if counts.filter(F.col("_c") < 2).take(1):
         raise ValueError("a class with a single row cannot be split in a stratified way")
-    from fractions import Fraction
-
-    fr = Fraction(share).limit_denominator(1_000_000)
-    everything = Window.partitionBy(F.lit(0))
-    q = counts.select(
-        "label", "_c",
-        F.floor(F.col("_c") * fr.numerator / fr.denominator).cast("long").alias("_base"),
-        F.pmod(F.col("_c") * fr.numerator, F.lit(fr.denominator)).alias("_rem"),
-    )
-    q = q.withColumn("_total", ceil_share(F.sum("_c").over(everything), share))
-    q = q.withColumn("_left", F.col("_total") - F.sum("_base").over(everything))
-    q = q.withColumn("_order", F.row_number().over(everything.orderBy(F.desc("_rem"), "label")))
-    quotas = q.select("label", (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0)).alias("_q"))
+    quotas = stratified_quotas(counts, "label", "_c", share)
     return holdout_membership(d, "image_id", share, seed, groups=["label"], quota=quotas).select("image_id", "label", "split")
 
 

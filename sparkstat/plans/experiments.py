@@ -7,6 +7,8 @@ fits from one grouped cross-product pass, and all forests grow in one level-wise
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from sparkstat.operators import metrics as M
 from sparkstat.operators.ensemble import fit_forest, predict_forest
 from sparkstat.operators.linalg import grouped_cross_products, solve_normal
+from sparkstat.operators.sampling import holdout_membership, stratified_quotas
+from sparkstat.plans.points import parsed_points
 from sparkstat.plans.prediction_reports import regression_report
-from sparkstat.plans.training import FEATURES, clean_training, repeated_splits, scoring_table
+from sparkstat.plans.training import FEATURES, SPLIT_SEED, VALIDATION_SHARE, clean_training, repeated_splits, scoring_table
 from sparkstat.session import materialize, read_table, scratch_path
 from sparkstat.sources.sinks import (
     read_feature_names, read_manifest, read_metrics, read_predictions_csv, write_metrics,
@@ -59,6 +63,9 @@ def _linear_by_group(train: DataFrame, rows: DataFrame, group: str, width: int)
 
 def _experiment_predictions(clean: DataFrame, splits: DataFrame, width: int, models: tuple[str, ...],
                             trees: int = EXPERIMENT_TREES) -> DataFrame:
+    unknown = set(models) - {"linear", "extra_trees", "baseline"}
+    if unknown:
+        raise ValueError(f"unknown models {sorted(unknown)}")
     rows = splits.join(clean, "row_id")
     train = rows.filter(F.col("split") == "train")
     stats = _group_scaler(train, ["iteration"], width)
@@ -144,6 +151,59 @@ def full_inference_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_inference(spark, data_dir)[0]
 
 
+def full_inference_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the model fitted on all clean rows, on those same rows."""
+    return full_inference(spark, data_dir)[1].select("model", "split", "metric", "value", "n_rows")
+
+
+def _class_scores(predictions: DataFrame, keys: list[str]) -> DataFrame:
+    """ROC AUC and F1 of class 1 from predicted classes, as long rows; an undefined F1 is 0."""
+    actual, predicted = F.col("label") == 1, F.col("predicted") == 1
+    counts = predictions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(actual & predicted).alias("_tp"), F.count_if(actual).alias("_p"),
+        F.count_if(predicted).alias("_said"), F.count_if(~actual & ~predicted).alias("_tn"))
+    auc = (F.try_divide("_tp", "_p") + F.try_divide(F.col("_tn"), F.col("n_rows") - F.col("_p"))) / 2
+    f1 = F.coalesce(F.try_divide(2 * F.col("_tp"), F.col("_p") + F.col("_said")), F.lit(0.0))
+    return M.to_long(counts.withColumns({"roc_auc": auc, "f1": f1}), keys, ("roc_auc", "f1"), "n_rows")
+
+
+def classify_points(spark: SparkSession, data_dir: str, models=("extra_trees", "baseline"),
+                    iterations: int = ITERATIONS, trees: int = EXPERIMENT_TREES) -> DataFrame:
+    """ROC AUC and F1 of classifiers of the points' class, on both sides of stratified 70/30 splits.
+
+    Points of classes other than 0 and 1 are left out. All models share the splits and the
+    scaling fitted on the training side; the baseline predicts the training side's most
+    frequent class. Metrics and feature names are stored, and models that can't classify are
+    an error.
+    """
+    unknown = set(models) - {"extra_trees", "baseline"}
+    if unknown or not models:
+        raise ValueError(f"not classification models: {sorted(unknown)}")
+    points = materialize(parsed_points(spark, data_dir).where(F.col("yc").isin(0, 1)).select(
+        F.concat_ws("|", "line_no", "file_name").alias("row_id"), F.array("xs", "ys").alias("features"),
+        F.col("yc").alias("label")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(iterations - 1).cast("long"))).alias("iteration")
+    quotas = stratified_quotas(points.groupBy("label").count(), "label", "count", VALIDATION_SHARE).select("*", every)
+    rows = holdout_membership(points.select("*", every), "row_id", VALIDATION_SHARE, SPLIT_SEED,
+                              groups=["iteration", "label"], quota=quotas, salt=[F.col("iteration")])
+    rows = materialize(rows)
+    rows = materialize(_apply_scaler(rows, _group_scaler(rows.where("split = 'train'"), ["iteration"], 2), ["iteration"], 2))
+    train = rows.where("split = 'train'")
+    found = []
+    if "extra_trees" in models:
+        forest = fit_forest(train, group="iteration", groups=iterations, trees=trees, max_depth=EXPERIMENT_DEPTH,
+                            min_split=3, min_leaf=2, classes=[0, 1])
+        found.append(predict_forest(rows, forest, group="iteration", out="predicted").withColumn("model", F.lit("extra_trees")))
+    if "baseline" in models:
+        usual = train.groupBy("iteration").agg(F.when(F.avg("label") > 0.5, 1).otherwise(0).alias("predicted"))
+        found.append(rows.join(usual, "iteration").withColumn("model", F.lit("baseline")))
+    keys = ["model", "iteration", "split"]
+    scores = reduce(DataFrame.unionByName, [_class_scores(f, keys) for f in found])
+    root = scratch_path(spark, "classification")
+    write_metrics(scores.withColumn("iteration", F.col("iteration").cast("int")), ["xs", "ys"], root, "classification")
+    return read_metrics(spark, root).select(*keys, "metric", "value", "n_rows")
+
+
 def svd_sweep(spark: SparkSession, data_dir: str, ks=(0, 1, 2, 3), iterations: int = ITERATIONS) -> DataFrame:
     """Validation metrics after removing the top-k right singular directions, summarised per k.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstat.functions.means import rowwise_geometric_mean, rowwise_harmonic_mean
 from sparkstat.operators.density import gaussian_kde
-from sparkstat.operators.matrix import frobenius_symmetry, spectral_symmetry
+from sparkstat.operators.matrix import frobenius_symmetry, spectral_symmetry, sum_and_nuclear_symmetry
 from sparkstat.operators.means import weighted_geometric_mean, weighted_harmonic_mean
 from sparkstat.session import read_table
 
@@ -48,6 +48,11 @@ def matrix_spectral_symmetry_scores(spark: SparkSession, data_dir: str) -> DataF
     return spectral_symmetry(read_table(spark, data_dir, "matrix_cells"))
 
 
+def matrix_symmetry_by_norm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symmetry scores under the row-sum, column-sum and nuclear norms."""
+    return sum_and_nuclear_symmetry(read_table(spark, data_dir, "matrix_cells"))
+
+
 def sample_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaussian_kde(read_table(spark, data_dir, "samples_1d"), "series", "x", 1000)
 
