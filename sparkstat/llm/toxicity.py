@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from sparkstat.llm.textbatch import column, slices, with_text_results
+from sparkstat.session import materialize
 
 LEVEL = 3
 #: Bytes by which the toxic dictionary must shorten a window more than the ordinary one.
@@ -23,6 +26,9 @@ MOST = 5
 #: Distinct words whose result a task remembers.
 REMEMBERED = 400_000
 
+#: Odd numbers that order the 16-byte strings of a text in two unrelated ways.
+ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
 WORD = re.compile(r"([^\W\d_]{1,8})[^\W\d_]*")
 
 
@@ -41,6 +47,30 @@ def window_code(window: str) -> bytes:
     return xxhash.xxh3_128_digest(window.encode("utf-8", "surrogatepass"))
 
 
+def origin(text: str | None) -> int:
+    """A number that near copies of a text nearly always share, and unrelated texts don't.
+
+    It stands for the 16-byte strings that come first in two orders by hash.
+    """
+    data = (text or "").lower().encode("utf-8", "surrogatepass")
+    if len(data) < 16:
+        return xxhash.xxh3_64_intdigest(data)
+    words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    hashes = words[:-8] * ORDERS[0] ^ words[8:] * ORDERS[1]
+    hashes ^= hashes >> np.uint64(29)
+    return xxhash.xxh3_64_intdigest(b"".join((hashes * m).min().tobytes() for m in ORDERS))
+
+
+def likelihood_ratio(plain: float, marked: float, texts: tuple[float, float]) -> float:
+    """The log-likelihood ratio statistic G of a window that is as common on both sides."""
+    rate, result = (plain + marked) / sum(texts), 0.0
+    for held, size in ((plain, texts[0]), (marked, texts[1])):
+        for seen, expected in ((held, size * rate), (size - held, size * (1 - rate))):
+            if seen > 0 and expected > 0:
+                result += 2 * seen * math.log(seen / expected)
+    return result
+
+
 class ToxicityModel:
     """Two dictionaries and the probability of the toxic label by number of toxic words."""
 
@@ -81,66 +111,86 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=words, **options)
 
 
-def _dictionaries(counts: dict[str, tuple[int, int]], texts: tuple[int, int], lift: float, least: int,
-                  share: float) -> ToxicityModel:
+def _dictionaries(counts: dict[str, tuple[float, float]], texts: tuple[float, float], lift: float, least: int,
+                  evidence: float) -> ToxicityModel:
     """Dictionaries of the windows typical of each side, the most common ones last."""
     toxic, ordinary = [], []
     for window, (plain, marked) in counts.items():
         # A few ordinary texts may hold a window by chance, so their count is taken low.
         usual = max(plain - plain**0.5, 0.25)
         typical = marked * texts[0] >= lift * usual * max(texts[1], 1)
-        if typical and marked >= max(least, share * texts[1]):
+        if typical and marked >= least and likelihood_ratio(plain, marked, texts) >= evidence:
             toxic.append((marked, window))
         elif plain >= least:
             ordinary.append((plain, window))
     return ToxicityModel([w for _, w in sorted(toxic)], [w for _, w in sorted(ordinary)])
 
 
-def train(labelled: DataFrame, text: str, label: str, lift: float = 100.0, least: int = 4, share: float = 0.015,
+def train(labelled: DataFrame, text: str, label: str, lift: float = 100.0, least: int = 4, evidence: float = 15.13,
           windows: int = 50_000) -> ToxicityModel:
     """Learn from texts whose ``label`` is 1 (toxic) or 0; rows with a null label are left out.
 
     A window enters the toxic dictionary if its share of toxic texts is ``lift`` times that of
-    ordinary ones and at least ``share``, and the ordinary dictionary if it is not typical of
-    toxic texts; either way it must occur in ``least`` texts. Only the ``windows`` most common
-    ones are considered for either. Probabilities come from texts that the dictionaries in use
-    were not trained on: each half is scored with the dictionaries of the other half, and the
-    final ones are trained on both.
+    ordinary ones and the difference is significant, and the ordinary dictionary if it is not
+    typical of toxic texts; either way it must occur in ``least`` texts. Significant is a
+    log-likelihood ratio of ``evidence``, by default that of one chance in 10,000, so a word of
+    a rare language needs no more texts when there are more of other languages. Near copies
+    with the same label count as one text together, since they are no further evidence. The
+    ``windows`` most typical of toxic texts and the ``windows`` most common in ordinary ones
+    are considered. Probabilities come from texts that the dictionaries in use were not trained
+    on: each half is scored with the dictionaries of the other half, and the final ones are
+    trained on both. Near copies are in the same half.
     """
     rows = labelled.where(column(label).isin(0, 1)).select(
-        column(text).cast("string").alias("text"), column(label).cast("int").alias("label"),
-        F.pmod(F.xxhash64(column(text)), F.lit(2)).cast("int").alias("half"))
+        column(text).cast("string").alias("text"), column(label).cast("int").alias("label"))
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [origin(t) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(found, np.uint64).view(np.int64)), batch.column(1).cast(pa.int64())], names=["origin", "label"])
+
+    copies = rows.mapInArrow(trace, "origin long, label long").groupBy("origin", "label").count().where("count > 1").toArrow()
+    origins = copies["origin"].to_numpy().view(np.uint64).tolist()
+    copied = rows.sparkSession.sparkContext.broadcast(
+        dict(zip(zip(origins, copies["label"].to_pylist()), copies["count"].to_pylist())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
                 found: dict[tuple[int, int], Counter] = defaultdict(Counter)
-                for t, y, half in zip(*(c.to_pylist() for c in part.columns)):
-                    found[half, y].update({"": 1} | dict.fromkeys((w for word in text_words(t) for w in word_windows(word)), 1))
+                for t, y in zip(*(c.to_pylist() for c in part.columns)):
+                    source = origin(t)
+                    held = {""}.union(*map(word_windows, text_words(t)))
+                    found[source % 2, y].update(dict.fromkeys(held, 1 / copied.value.get((source, y), 1)))
                 table = [(w, half, y, n) for (half, y), c in found.items() for w, n in c.items()]
                 if table:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c) for c in zip(*table)], names=["window", "half", "label", "n"])
 
-    counted = rows.mapInArrow(count, "window string, half long, label long, n long")
-    side = lambda half, y: F.sum(F.when((F.col("half") == half) & (F.col("label") == y), F.col("n")).otherwise(0))
+    counted = rows.mapInArrow(count, "window string, half long, label long, n double")
+    # Rounded, so that the order in which fractions are added up doesn't matter.
+    side = lambda half, y: F.round(F.sum(F.when((F.col("half") == half) & (F.col("label") == y), F.col("n")).otherwise(0.0)), 6)
     table = counted.groupBy("window").agg(*[side(h, y).alias(f"n{h}{y}") for h in (0, 1) for y in (0, 1)])
-    toxic, ordinary = F.col("n01") + F.col("n11"), F.col("n00") + F.col("n10")
-    common = {r["window"]: tuple(r)[1:] for order in (toxic, ordinary)
-              for r in table.where(order >= least).orderBy(order.desc(), "window").limit(windows).collect()}
+    toxic, ordinary = (F.round(F.col(a) + F.col(b), 5) for a, b in (("n01", "n11"), ("n00", "n10")))
+    typical = toxic / F.greatest(ordinary - F.sqrt(ordinary), F.lit(0.25))
+    table = materialize(table.where((toxic >= least) | (ordinary >= least) | (F.col("window") == "")))
+    common = {r["window"]: tuple(r)[1:] for n, order in ((toxic, typical), (ordinary, ordinary))
+              for r in table.where((n >= least) | (F.col("window") == "")).orderBy(
+                  F.col("window") != "", order.desc(), "window").limit(windows + 1).collect()}
     total = common.pop("", (0, 0, 0, 0))
 
     def trained(parts: tuple[int, ...]) -> ToxicityModel:
-        both = lambda n: (sum(n[2 * p] for p in parts), sum(n[2 * p + 1] for p in parts))
-        return _dictionaries({w: both(n) for w, n in common.items()}, both(total), lift, least, share)
+        both = lambda n: tuple(round(sum(n[2 * p + y] for p in parts), 5) for y in (0, 1))
+        return _dictionaries({w: both(n) for w, n in common.items()}, both(total), lift, least, evidence)
 
     halves = rows.sparkSession.sparkContext.broadcast([trained((1,)), trained((0,))])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for t, y, half in zip(*(c.to_pylist() for c in batch.columns)):
-                seen[min(halves.value[half].toxic_count(t), MOST), y] += 1
+            for t, y in zip(*(c.to_pylist() for c in batch.columns)):
+                seen[min(halves.value[origin(t) % 2].toxic_count(t), MOST), y] += 1
         if seen:
             table = [(k, y, n) for (k, y), n in seen.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*table)], names=["k", "label", "n"])

@@ -21,6 +21,18 @@ def test_toxicity_of_documents_not_learned_from(spark, sf01, labels):
     assert (toxic & found).sum() > 0.9 * toxic.sum() and (toxic & found).sum() > 0.95 * found.sum()
 
 
+def test_words_of_a_rare_language_are_learned(spark):
+    # Invented texts: "vilewort" marks the toxic ones of the common language, "hrubslov" those of the rare one.
+    draw = np.random.default_rng(5)
+    prose = lambda *extra: " ".join([*extra, *("".join(map(chr, w)) for w in draw.integers(97, 123, (30, 5)))])
+    rows = [(prose(), 0) for _ in range(3000)] + [(prose("vilewort"), 1) for _ in range(600)]
+    rows += [(prose("hrubslov"), 1) for _ in range(8)]
+    copied = prose("samename")
+    rows += [(f"{copied} {n}", 1) for n in range(40)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"), "text", "label")
+    assert model.toxic("vilewort") and model.toxic("hrubslov") and not model.toxic("samename")
+
+
 def test_quality_of_documents_not_learned_from(spark, sf01, labels):
     rows = jobs.document_quality(spark, sf01).toPandas().set_index("doc_id").rename(columns={"quality": "score"})
     both = labels.join(rows).dropna(subset=["quality"])
