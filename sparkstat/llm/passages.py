@@ -5,6 +5,10 @@ smallest nearby. Equal passages are thus cut alike wherever they stand, and each
 phrase is sorted once, however often it occurs. Phrases overlap by one byte less than the
 passage length, so the sorted suffixes of the phrase dictionary hold every passage whole,
 and the parse only has to say which documents each phrase comes from.
+
+Phrases with the same trigger are sorted in one task. A trigger that very many phrases have,
+as in a common passage after ever different text, would overload it. Its phrases are taken
+apart into single passages, which are spread by their own hash.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,8 @@ from sparkstat.session import materialize
 TRIGGER = 16
 #: Bytes of text per group of triggers, and per group of phrases.
 TRIGGER_GROUP, PHRASE_GROUP = 64 << 20, 8 << 20
+#: Phrases with a trigger above which they are taken apart into passages.
+MOST_PHRASES = 10_000
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -88,6 +95,17 @@ class Block:
         self.trigger = hashes[place[self.first]] & np.uint64((1 << 48) - 1)
         self.owner = self.ids[np.searchsorted(self.ends, self.first, side="right")]
 
+    def take_apart(self, triggers: np.ndarray) -> np.ndarray:
+        """Replace the phrases with these triggers by one phrase per passage; says which those are."""
+        apart = np.isin(self.trigger, triggers)
+        count = np.where(apart, self.last - self.first + 1, 1)
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        apart, first, last = (np.repeat(x, count) for x in (apart, self.first, self.last))
+        self.first = first + step
+        self.last = np.where(apart, self.first, last)
+        self.trigger, self.owner = np.repeat(self.trigger, count), np.repeat(self.owner, count)
+        return apart
+
     def keys(self, rows: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each phrase: words from its start, then words up to its end."""
         words = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
@@ -132,37 +150,45 @@ def _whole(row: pa.Table, length: int) -> Block:
     return Block(*(row[c][0].as_py() for c in ("ids", "sizes", "data")), length)
 
 
-def shared_triggers(blocks: DataFrame, length: int, groups: int) -> DataFrame:
-    """The triggers of each block that other blocks have too."""
+def shared_triggers(blocks: DataFrame, length: int, groups: int, most: int) -> DataFrame:
+    """The triggers of each block that other blocks have too.
+
+    ``frequent`` holds, once each over all rows, the triggers of more than ``most`` phrases.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["ids"], row["sizes"], row["data"], length)
-                found = np.unique(block.trigger)
-                parts = [{"part": part, "block": row["block"], "triggers": pack_hashes(found[rows])}
+                found, counts = np.unique(block.trigger, return_counts=True)
+                parts = [{"part": part, "block": row["block"], "triggers": pack_hashes(found[rows]),
+                          "counts": pack(counts[rows].astype("<u4"))}
                          for part, rows in group_rows((found % np.uint64(groups)).astype(np.int64))]
                 if parts:
                     yield pa.RecordBatch.from_pylist(parts)
 
     def meet(part: pa.Table) -> pa.Table:
         lists = part["triggers"].to_pylist()
-        values, counts = np.unique(unpack_hashes(lists), return_counts=True)
+        values, which, counts = np.unique(unpack_hashes(lists), return_inverse=True, return_counts=True)
         common = values[counts > 1]
+        phrases = np.bincount(which, np.concatenate([unpack(c, "<u4") for c in part["counts"].to_pylist()]))
+        frequent = [pack_hashes(values[phrases > most])] + [b""] * (len(lists) - 1)
         own = [unpack_hashes([x]) for x in lists]
         return pa.table({"block": part["block"], "triggers": pa.array(
-            [pack_hashes(x[np.isin(x, common, assume_unique=True)]) for x in own], pa.binary())})
+            [pack_hashes(x[np.isin(x, common, assume_unique=True)]) for x in own], pa.binary()),
+            "frequent": pa.array(frequent, pa.binary())})
 
-    sent = blocks.select("block", "ids", "sizes", "data").mapInArrow(send, "part long, block long, triggers binary")
-    return sent.groupBy("part").applyInArrow(meet, "block long, triggers binary")
+    sent = blocks.select("block", "ids", "sizes", "data").mapInArrow(send, "part long, block long, triggers binary, counts binary")
+    return sent.groupBy("part").applyInArrow(meet, "block long, triggers binary, frequent binary")
 
 
-def repeated_phrases(blocks: DataFrame, triggers: DataFrame, length: int, groups: int) -> DataFrame:
+def repeated_phrases(blocks: DataFrame, triggers: DataFrame, frequent: Broadcast, length: int, groups: int) -> DataFrame:
     """For the phrases of each block whose trigger another document has: the smallest id of a
     document that holds the passage, for every passage start in the phrase."""
 
     def send(own: pa.Table, shared: pa.Table) -> pa.Table:
         block = _whole(own, length)
+        apart = block.take_apart(frequent.value)
         # Triggers of several documents of this block count as shared as well.
         order = np.lexsort((block.owner, block.trigger))
         trigger, owner = block.trigger[order], block.owner[order]
@@ -176,7 +202,8 @@ def repeated_phrases(blocks: DataFrame, triggers: DataFrame, length: int, groups
         rows, keys = rows[new], keys[new]
         parts = []
         data = block.data.tobytes()
-        for part, some in group_rows((block.trigger[rows] // np.uint64(7) % np.uint64(groups)).astype(np.int64)):
+        spread = np.where(apart[rows], keys, block.trigger[rows])
+        for part, some in group_rows((spread // np.uint64(7) % np.uint64(groups)).astype(np.int64)):
             spans = zip(block.first[rows[some]].tolist(), (block.last[rows[some]] + length).tolist())
             parts.append({
                 "part": part, "block": own["block"][0].as_py(), "keys": keys[some].tobytes(),
@@ -219,11 +246,12 @@ def repeated_phrases(blocks: DataFrame, triggers: DataFrame, length: int, groups
     return sent.groupBy("part").applyInArrow(sort, "block long, keys binary, holders binary")
 
 
-def cut_passages(blocks: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+def cut_passages(blocks: DataFrame, phrases: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
     """Remove all bytes of passages that a document with a smaller id holds."""
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:
         block = _whole(own, length)
+        block.take_apart(frequent.value)
         removed = np.zeros(len(block.data) + 1, dtype=np.int32)
         if found.num_rows:
             keys = np.frombuffer(b"".join(found["keys"].to_pylist()), "<u8")
@@ -274,6 +302,8 @@ def drop_repeated_passages(df: DataFrame, doc_id: str, text: str, length: int =
     size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     groups = lambda each: max(32, math.ceil(size / each))
     stored = blocks.select("block", "ids", "sizes", "data")
-    triggers = shared_triggers(stored, length, groups(TRIGGER_GROUP))
-    phrases = repeated_phrases(stored, triggers, length, groups(PHRASE_GROUP))
-    return cut_passages(stored, phrases, length).withColumnRenamed("id", doc_id)
+    triggers = materialize(shared_triggers(stored, length, groups(TRIGGER_GROUP), MOST_PHRASES))
+    found = triggers.where(F.octet_length("frequent") > 0).select("frequent").toArrow()
+    frequent = df.sparkSession.sparkContext.broadcast(unpack_hashes(found["frequent"].to_pylist()))
+    phrases = repeated_phrases(stored, triggers.select("block", "triggers"), frequent, length, groups(PHRASE_GROUP))
+    return cut_passages(stored, phrases, frequent, length).withColumnRenamed("id", doc_id)

@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from sparkstat.llm import jobs
+from sparkstat.llm import jobs, passages
 from sparkstat.llm.passages import drop_repeated_passages
 
 
@@ -41,3 +41,23 @@ def test_odd_rows(spark, odd_rows, no_rows):
            for r in drop_repeated_passages(frame, "id", "text").collect()]
     assert sorted(got, key=lambda r: (r[0] is None, r[0] or 0, r)) == plain(docs)
     assert drop_repeated_passages(no_rows, "doc_id", "text").count() == 0
+
+
+def test_common_passage_after_different_texts_is_spread(spark, monkeypatch):
+    # Invented texts: one passage that all share, each time after text of its own.
+    shared = "this one passage of some sixty bytes stands in every document"
+    docs = [(n, hashlib.sha256(str(n).encode()).hexdigest() + shared) for n in range(400)]
+    frame = spark.createDataFrame(docs, "id long, text string").coalesce(1)
+    sorted_parts = []
+    cut = passages.cut_passages
+
+    def watched(blocks, phrases, *rest):
+        sorted_parts.extend(len(r["keys"]) // 8 for r in phrases.collect())
+        return cut(blocks, phrases, *rest)
+
+    monkeypatch.setattr(passages, "MOST_PHRASES", 100)
+    monkeypatch.setattr(passages, "cut_passages", watched)
+    got = [(r["id"], r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest())
+           for r in drop_repeated_passages(frame, "id", "text").collect()]
+    assert sorted(got) == plain(docs)
+    assert max(sorted_parts) < 0.2 * sum(sorted_parts)
