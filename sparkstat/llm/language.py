@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from sparkstat.llm.textbatch import bounded_sample, column, joined_texts, slices, with_text_results
+from sparkstat.llm.textbatch import column, joined_texts, slices, with_text_results
 
 UNKNOWN = "und"
 #: Letter triples are counted in this many cells.
 CELLS = 4096
+#: Rows are put in one of so many places by a hash, and those in the first ones are learned from.
+PLACES = 10**12
 
 
 def _letter_table() -> np.ndarray:
@@ -80,10 +83,21 @@ class LanguageModel:
         return names, scores
 
 
-def train(labelled: DataFrame, key: str, text: str, language: str, clusters: int = 4, sample: int = 3000) -> LanguageModel:
-    """Learn from about ``sample`` of the rows with a language, chosen by a hash of ``key``."""
-    chosen = bounded_sample(labelled.where(column(language).isNotNull() & column(text).isNotNull()), key, sample)
-    rows = chosen.select(column(language).cast("string").alias("language"), column(text).cast("string").alias("text"))
+def train(labelled: DataFrame, key: str, text: str, language: str, clusters: int = 4, sample: int = 3000,
+          least: int = 50) -> LanguageModel:
+    """Learn from about ``sample`` of the rows with a language, chosen by a hash of ``key``.
+
+    Of each language at least about ``least`` rows are taken, all if it has fewer, so that
+    rare languages are learned however large the table is.
+    """
+    named = labelled.where(column(language).isNotNull() & column(text).isNotNull()).select(
+        column(language).cast("string").alias("language"), column(text).cast("string").alias("text"),
+        F.pmod(F.xxhash64(column(key), F.lit(17)), F.lit(PLACES)).alias("place"))
+    sizes = {r["language"]: r["count"] for r in named.groupBy("language").count().collect()}
+    total = sum(sizes.values())
+    ends = [(name, math.ceil(PLACES * min(1, max(sample / total, least / n)))) for name, n in sizes.items()]
+    limits = labelled.sparkSession.createDataFrame(ends, "language string, end long")
+    rows = named.join(F.broadcast(limits), "language").where("place < end").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -58,6 +58,16 @@ def test_languages_of_documents_not_learned_from(spark, sf01, labels):
     assert (both["lang"] == both["lang_pred"]).mean() > 0.98 and both["score"].between(0, 1).all()
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Invented rows: one in 4,000 is of the rare language.
+    frame = spark.range(40_000).selectExpr(
+        "id", "if(id % 4000 = 7, 'rare', 'common') as lang",
+        "if(id % 4000 = 7, 'zwyx qvuz wyxq ', 'some plain words ') || id as text")
+    model = language.train(frame, "id", "text", "lang", sample=100)
+    found = language.identify_languages(frame.where("id % 4000 < 9"), "text", model)
+    assert found.where("language != lang").count() == 0 and found.where("lang = 'rare'").count() == 10
+
+
 def test_odd_rows(spark, odd_rows, no_rows):
     marked = odd_rows.selectExpr("*", "if(doc_id % 2 = 0, 1, 0) as mark")
     rows = odd_rows.count()
