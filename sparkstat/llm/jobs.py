@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of those that state one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.train(docs.where(~held_out(F.col("doc_id"))), "doc_id", "text", "lang")
-    found = language.identify_languages(docs, "text", model, keep=["doc_id"])
+    found = language.identify_languages(docs, "text", model, farthest=1.0, keep=["doc_id"])
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         F.col("language").alias("lang_pred"), F.col("similarity").alias("score"))
 

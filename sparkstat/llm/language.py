@@ -61,6 +61,8 @@ class LanguageModel:
             centroids.append(centres)
             self.languages += [name] * len(centres)
         self.centroids = np.concatenate(centroids) if centroids else np.empty((0, CELLS))
+        # All but the farthest hundredth of the training texts are this near to a centroid.
+        self.farthest = float(np.quantile(1 - (vectors @ self.centroids.T).max(axis=1), 0.99)) if centroids else 1.0
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.weights
@@ -113,14 +115,16 @@ def train(labelled: DataFrame, key: str, text: str, language: str, clusters: int
     return LanguageModel(counts, found["language"].to_pylist(), clusters)
 
 
-def identify_languages(df: DataFrame, text: str, model: LanguageModel, farthest: float = 1.0,
+def identify_languages(df: DataFrame, text: str, model: LanguageModel, farthest: float | None = None,
                        keep: list[str] | None = None) -> DataFrame:
     """Add ``language`` and ``similarity``, the cosine with the nearest centroid, from 0 to 1.
 
     Texts whose cosine distance from every centroid is above ``farthest`` are rejected as
-    ``und``, and so are nulls and texts without a letter; their similarity is 0. Of equally
-    near languages the one with more training texts is taken.
+    ``und``, and so are nulls and texts without a letter; their similarity is 0. The default is
+    the distance that 99 % of the training texts keep to; 1 rejects no text for its distance.
+    Of equally near languages the one with more training texts is taken.
     """
+    limit = model.farthest if farthest is None else farthest
     shared = df.sparkSession.sparkContext.broadcast(model)
     fields = [StructField("language", StringType()), StructField("similarity", DoubleType())]
-    return with_text_results(df, text, fields, lambda texts: list(shared.value(texts, farthest)), keep)
+    return with_text_results(df, text, fields, lambda texts: list(shared.value(texts, limit)), keep)

@@ -64,10 +64,19 @@ def test_rare_languages_are_learned_from_large_tables(spark):
         "id", "if(id % 4000 = 7, 'rare', 'common') as lang",
         "if(id % 4000 = 7, 'zwyx qvuz wyxq ', 'some plain words ') || id as text")
     model = language.train(frame, "id", "text", "lang", sample=100)
-    found = language.identify_languages(frame.where("id % 4000 < 9"), "text", model)
+    found = language.identify_languages(frame.where("id % 4000 < 9"), "text", model, farthest=1.0)
     assert found.where("language != lang").count() == 0 and found.where("lang = 'rare'").count() == 10
 
 
+def test_texts_unlike_all_training_texts_are_rejected(spark):
+    frame = spark.range(300).selectExpr("id", "'en' as lang", "'some plain words of ordinary prose ' || id as text")
+    model = language.train(frame, "id", "text", "lang")
+    other = spark.createDataFrame([("some plain words of prose",), ("жук и ёж",)], "text string")
+    names = lambda **how: [r["language"] for r in language.identify_languages(other.coalesce(1), "text", model, **how).collect()]
+    assert names(farthest=1.0) == ["en", "en"] and names(farthest=0.5) == ["en", "und"]
+    assert language.identify_languages(other, "text", model).where("language = 'und'").count() >= 1
+
+
 def test_odd_rows(spark, odd_rows, no_rows):
     marked = odd_rows.selectExpr("*", "if(doc_id % 2 = 0, 1, 0) as mark")
     rows = odd_rows.count()
