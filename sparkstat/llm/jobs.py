@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstat.llm import decontaminate, embeddings, language, lines, passages, quality, sharding, simhash, tokenise, toxicity
+from sparkstat.llm import (
+    decontaminate, embeddings, filter_audit, language, lines, passages, quality, scoring, sharding, simhash, tokenise, toxicity,
+)
 from sparkstat.llm.textbatch import bounded_sample
 from sparkstat.session import materialize, read_table
 
@@ -110,3 +112,17 @@ def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFr
     """Bytes of every document that lie in 50-byte passages of earlier ones, and a digest of the rest."""
     found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), "doc_id", "text", length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all orders of applying them."""
+    return filter_audit.audit_filters(
+        read_table(spark, data_dir, "documents"), "doc_id", "text", "source", read_table(spark, data_dir, "labels"),
+        good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of nine tenths of them."""
+    left_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", left_out.alias("held_out"))
+    return scoring.score_texts(docs, "text", ~F.col("held_out"), keep=["doc_id", "held_out"])
