@@ -235,7 +235,7 @@ def added_counts(requests: pa.Table) -> pa.Table:
                      "tokens": [int(single.sum()), *rest], "types": [int((single > 0).sum()), *rest]})
 
 
-def score_texts(df: DataFrame, text: str, learn: Column, order: int = 2, strength: float = 50.0,
+def score_texts(df: DataFrame, text: str, learn: Column, order: int = 2, strength: float = 500.0,
                 keep: list[str] | None = None) -> DataFrame:
     """Add what an n-gram model of the rows that ``learn`` marks says about every text.
 

@@ -58,7 +58,7 @@ def test_against_the_definition(spark, monkeypatch, order):
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
     learn = [zlib.crc32(str(d[0]).encode()) % 10 != 0 for d in docs]
-    want = plain_scores([d[1] for d in docs], learn, 2, 50.0)
+    want = plain_scores([d[1] for d in docs], learn, 2, 500.0)
     got = jobs.scored_documents(spark, sf001).orderBy("doc_id").collect()
     assert [r["held_out"] for r in got] == [not known for known in learn]
     assert [tuple(r)[2:5] for r in got] == [w[:3] for w in want]
