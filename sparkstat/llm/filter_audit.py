@@ -133,22 +133,23 @@ def settled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def by_beginning(rows: DataFrame, text: str, limit: int = RANGE_BYTES) -> DataFrame:
     """Deal rows out by ranges of their texts' beginnings, about ``limit`` bytes to a partition.
 
-    Beginnings that more than ``limit`` bytes of longer texts share are made four times as
-    long until they tell those texts apart. There are fewer of them than ``limit`` goes into
-    the whole size, and no others reach the driver.
+    Beginnings shared by longer texts of more than a sixteenth of a partition are made four
+    times as long until they tell those texts apart. At most sixteen to a partition can be so
+    common, and no others reach the driver.
     """
     size = F.octet_length(text)
     total = rows.agg(F.sum(size)).first()[0] or 0
+    ranges = max(math.ceil(total / limit), rows.sparkSession.sparkContext.defaultParallelism)
     length, rows = BEGINNING, rows.withColumn("beginning", F.substring(text, 1, BEGINNING))
-    while total > limit:
+    while True:
         longer = rows.where((F.octet_length("beginning") == length) & (size > length))
-        common = materialize(longer.groupBy(F.col("beginning").alias("common")).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > limit).select("common"))
+        sizes = longer.groupBy(F.col("beginning").alias("common")).agg(F.sum(size).alias("bytes"))
+        common = materialize(sizes.where(F.col("bytes") > total / ranges / 16).select("common"))
         if common.isEmpty():
-            break
+            return rows.repartitionByRange(ranges, "beginning").drop("beginning")
         length *= 4
         rows = rows.join(F.broadcast(common), F.col("beginning") == F.col("common"), "left").withColumn(
             "beginning", F.when(F.col("common").isNull(), F.col("beginning")).otherwise(F.substring(text, 1, length))).drop("common")
-    return rows.repartitionByRange(max(math.ceil(total / limit), rows.sparkSession.sparkContext.defaultParallelism), "beginning").drop("beginning")
 
 
 def failed_filters(df: DataFrame, key: str, text: str, part: str) -> DataFrame:
