@@ -25,7 +25,7 @@ from sparkstat.llm.textbatch import column, joined_texts, slices, without
 from sparkstat.session import materialize
 
 #: Bytes of text that are scored together, and bytes hashed at once.
-CHUNK_BYTES, PIECE = 16 << 20, 1 << 20
+CHUNK_BYTES, PIECE = 6 << 20, 1 << 18
 #: Texts are read in runs of so many tokens, side by side.
 RUN = 256
 #: What every token type, and the unknown token, counts for beside its occurrences.
@@ -69,6 +69,26 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(keys), stream[starts] == 10
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the number of each key among them.
+
+    Sorting plain numbers is several times as fast as sorting their places, so the lowest bits
+    are replaced by the places first; keys that differ in those bits alone are rare.
+    """
+    if not len(keys):
+        return keys, np.empty(0, np.int32)
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ranked = keys[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        order = np.argsort(keys)
+        ranked = keys[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])
+    number = np.empty(len(keys), dtype=np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ranked[new], number
+
+
 class Grams:
     """The n-grams of a chunk of texts. Before its first word a text has the end token as context."""
 
@@ -84,14 +104,16 @@ class Grams:
             gram = np.append(np.uint64(0), _mixed(gram[:-1] * MIX[0] + words[1:] * MIX[1]))
             places.append(np.flatnonzero((place > 0) & (place - length + 1 >= earliest)))
             keys.append(gram[places[-1]] & ~np.uint64(1))
-        self.keys, first, index = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        self.keys, index = numbered(np.concatenate(keys))
         # Number of the n-gram of each length that stops at each place, -1 where a text is too short for it.
         self.numbers = np.full((order, len(words)), -1, dtype=np.int32)
         self.seen = []  # per length: the different n-grams, and a place where each stops
         for row, at, found in zip(self.numbers, places, np.split(index, np.cumsum([len(k) for k in keys])[:-1])):
             row[at] = found
-            different, where = np.unique(found, return_index=True)
-            self.seen.append((different, at[where]))
+            where = np.full(len(self.keys), -1, dtype=np.int32)
+            where[found] = at
+            different = np.flatnonzero(where >= 0)
+            self.seen.append((different, where[different]))
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram stops in the texts that ``learn`` marks."""
@@ -226,7 +248,7 @@ def added_counts(requests: pa.Table) -> pa.Table:
     """
     keys = [np.frombuffer(k.as_buffer(), "<u8") for k in requests["keys"]]
     counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in requests["counts"]])
-    different, index = np.unique(np.concatenate(keys), return_inverse=True)
+    different, index = numbered(np.concatenate(keys))
     totals = np.bincount(index, weights=counts, minlength=len(different)).astype(np.int64)
     single = totals[(different & np.uint64(1)) == 1]
     answers = [t.astype("<i8").tobytes() for t in np.split(totals[index], np.cumsum([len(k) for k in keys])[:-1])]
