@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkstat.operators.linalg import cross_products, matvec
-
 
 def array_width(df: DataFrame, col: str) -> int:
     return int(df.select(F.max(F.size(col)).alias("w")).first()["w"] or 0)
@@ -43,47 +40,9 @@ def select_positions(features: Column, positions: Sequence[int]) -> Column:
 
 
 def split_tail(features: Column, tail: int) -> tuple[Column, Column]:
-    """(head, tail) of an array: the last ``tail`` values and everything before them."""
-    n = F.size(features)
-    head = F.slice(features, F.lit(1), n - tail)
-    rest = F.slice(features, n - tail + 1, F.lit(tail))
-    return head, rest
-
-
-def top_right_singular_vectors(df: DataFrame, col: str, width: int, k: int) -> np.ndarray:
-    """Top-k right singular vectors of the uncentred row matrix (eigenvectors of X'X), width x k."""
-    gram = cross_products(df, F.col(col), width)
-    vals, vecs = np.linalg.eigh(gram)
-    order = np.argsort(vals)[::-1][:k]
-    return vecs[:, order]
-
-
-def remove_directions(features: Column, directions: np.ndarray) -> Column:
-    """x - V V' x: removes the given orthonormal directions, keeping the width."""
-    width = directions.shape[0]
-    projector = np.eye(width) - directions @ directions.T
-    return matvec(features, projector)
-
-
-def pca_fit(df: DataFrame, col: str, width: int, c: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and top-c principal directions (width x c) of the centred rows.
+    """(head, tail) of an array: the last ``tail`` values and everything before them.
 
-    Each component is signed so its largest-magnitude loading is positive.
+    An array of at most ``tail`` values is all tail.
     """
-    z = F.concat(F.array(F.lit(1.0)), F.col(col))
-    m = cross_products(df, z, width + 1)
-    n = m[0, 0]
-    mean = m[0, 1:] / n
-    cov = m[1:, 1:] / n - np.outer(mean, mean)
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:c]
-    comps = vecs[:, order]
-    for j in range(comps.shape[1]):
-        if comps[np.argmax(np.abs(comps[:, j])), j] < 0:
-            comps[:, j] = -comps[:, j]
-    return mean, comps
-
-
-def pca_scores(features: Column, mean: np.ndarray, comps: np.ndarray) -> Column:
-    centred = F.array(*[features.getItem(i) - F.lit(float(mu)) for i, mu in enumerate(mean)])
-    return matvec(centred, comps.T)
+    before = F.greatest(F.size(features) - tail, F.lit(0))
+    return F.slice(features, F.lit(1), before), F.slice(features, before + 1, F.lit(tail))

@@ -1,25 +1,34 @@
 """Model experiments: repeated holdout, full-data inference, SVD sweep and named variations.
 
 Every iteration's transforms and models are fitted on that iteration's training rows only.
-Iterations run together: per-iteration statistics come from one grouped aggregate, linear
-fits from one grouped cross-product pass, and all forests grow in one level-wise pass.
+Iterations run together: every model is fitted for all of them at once, and the predictions
+are stored before any metric reads them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkstat.functions.numeric import is_finite
 from sparkstat.operators import metrics as M
 from sparkstat.operators.ensemble import fit_forest, predict_forest
-from sparkstat.operators.linalg import grouped_cross_products, solve_normal
+from sparkstat.operators.linalg import grouped_cross_products
+from sparkstat.operators.regressors import REGRESSORS, check_models, fit_and_predict
 from sparkstat.operators.sampling import holdout_membership, stratified_quotas
+from sparkstat.operators.transforms import (
+    fit_chain, moments, read_chain, standardised, tail_components, transform, without_directions, write_chain,
+)
 from sparkstat.plans.points import parsed_points
 from sparkstat.plans.prediction_reports import regression_report
-from sparkstat.plans.training import FEATURES, SPLIT_SEED, VALIDATION_SHARE, clean_training, repeated_splits, scoring_table
+from sparkstat.plans.training import (
+    EMBEDDING_WIDTH, FEATURES, SPLIT_SEED, VALIDATION_SHARE, clean_training, fits_embedding, repeated_splits, scoring_table,
+    with_embedding,
+)
 from sparkstat.session import materialize, read_table, scratch_path
 from sparkstat.sources.sinks import (
     read_feature_names, read_manifest, read_metrics, read_predictions_csv, write_metrics,
@@ -28,7 +37,6 @@ from sparkstat.sources.sinks import (
 
 ITERATIONS = 10
 EXPERIMENT_TREES = 400
-EXPERIMENT_DEPTH = 8
 SUMMARY_METRICS = ("mse", "mae", "r2")
 
 
@@ -49,43 +57,29 @@ def _apply_scaler(rows: DataFrame, stats: DataFrame, keys: list[str], width: int
     return joined.withColumn("features", scaled).drop(*[f"_m{i}" for i in range(width)], *[f"_s{i}" for i in range(width)])
 
 
-def _linear_by_group(train: DataFrame, rows: DataFrame, group: str, width: int) -> DataFrame:
-    """Fit one least-squares model per value of ``group`` and predict ``rows`` of the same group."""
-    z = F.concat(F.array(F.lit(1.0)), F.col("features"), F.array(F.col("label")))
-    mats = grouped_cross_products(train, F.col(group), z, width + 2)
-    spark = rows.sparkSession
-    coefs = spark.createDataFrame(
-        [(int(g), [float(v) for v in solve_normal(m, width)]) for g, m in mats.items()], f"{group} long, _b array<double>"
-    )
-    pred = F.element_at("_b", 1) + sum((F.element_at("_b", i + 2) * F.col("features")[i] for i in range(width)), F.lit(0.0))
-    return rows.join(coefs, group).withColumn("predicted", pred).drop("_b")
+def _group_predictions(rows: DataFrame, group: str, models: Sequence[str], trees: int = EXPERIMENT_TREES) -> DataFrame:
+    """Predictions of every model for all scaled rows, each group fitted on its own training side.
 
-
-def _experiment_predictions(clean: DataFrame, splits: DataFrame, width: int, models: tuple[str, ...],
+    The baseline predicts the validation mean. The result is stored, so that metrics don't
+    score the rows again.
+    """
+    check_models(models, [*REGRESSORS, "baseline"])
+    train, out = rows.where("split = 'train'"), []
+    for model in models:
+        if model == "baseline":
+            means = rows.where("split = 'validation'").groupBy(group).agg(F.avg("label").alias("predicted"))
+            found = rows.join(means, group)
+        else:
+            found = fit_and_predict(model, train, rows, group, trees)
+        out.append(found.drop("features").withColumnRenamed("label", "actual").withColumn("model", F.lit(model)))
+    return materialize(reduce(DataFrame.unionByName, out))
+
+
+def _experiment_predictions(clean: DataFrame, splits: DataFrame, width: int, models: Sequence[str],
                             trees: int = EXPERIMENT_TREES) -> DataFrame:
-    unknown = set(models) - {"linear", "extra_trees", "baseline"}
-    if unknown:
-        raise ValueError(f"unknown models {sorted(unknown)}")
-    rows = splits.join(clean, "row_id")
-    train = rows.filter(F.col("split") == "train")
-    stats = _group_scaler(train, ["iteration"], width)
-    rows = materialize(_apply_scaler(rows, stats, ["iteration"], width).withColumn("iteration", F.col("iteration").cast("long")))
-    train = rows.filter(F.col("split") == "train")
-    out = []
-    if "linear" in models:
-        out.append(_linear_by_group(train, rows, "iteration", width).withColumn("model", F.lit("linear")))
-    if "extra_trees" in models:
-        forest = fit_forest(train, group="iteration", groups=int(rows.agg(F.max("iteration")).first()[0]) + 1,
-                            trees=trees, max_depth=EXPERIMENT_DEPTH, min_split=3, min_leaf=2)
-        out.append(predict_forest(rows, forest, group="iteration", out="predicted").withColumn("model", F.lit("extra_trees")))
-    if "baseline" in models:
-        means = rows.filter(F.col("split") == "validation").groupBy("iteration").agg(F.avg("label").alias("predicted"))
-        out.append(rows.join(means, "iteration").withColumn("model", F.lit("baseline")))
-    cols = ["model", "iteration", "split", "row_id", F.col("label").alias("actual"), "predicted"]
-    result = out[0].select(*cols)
-    for o in out[1:]:
-        result = result.unionByName(o.select(*cols))
-    return result
+    rows = splits.join(clean, "row_id").withColumn("iteration", F.col("iteration").cast("long"))
+    stats = _group_scaler(rows.where("split = 'train'"), ["iteration"], width)
+    return _group_predictions(materialize(_apply_scaler(rows, stats, ["iteration"], width)), "iteration", models, trees)
 
 
 def _long_metrics(preds: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,7 +98,7 @@ def train_validate(spark: SparkSession, data_dir: str, models=("linear", "extra_
     clean, names = clean_training(spark, data_dir)
     clean = materialize(clean)
     splits = materialize(repeated_splits(clean, iterations))
-    preds = _experiment_predictions(clean, splits, len(names), tuple(models), trees)
+    preds = _experiment_predictions(clean, splits, len(names), models, trees)
     metrics = _long_metrics(preds, ["model", "iteration", "split"]).withColumn("iteration", F.col("iteration").cast("int"))
     root = metrics_root or scratch_path(spark, "experiment")
     write_metrics(metrics, names, root, "train_validate")
@@ -128,20 +122,14 @@ def full_inference(spark: SparkSession, data_dir: str, model: str = "extra_trees
     raw = read_table(spark, data_dir, "score_rows")
     bound = scoring_table(spark, data_dir).withColumn("_g", F.lit(0).cast("long"))
     score = _apply_scaler(bound, stats, ["_g"], width)
-    if model == "linear":
-        fitted_train = _linear_by_group(train, train, "_g", width)
-        fitted_score = _linear_by_group(train, score.filter("valid"), "_g", width)
-    elif model == "extra_trees":
-        forest = fit_forest(train, trees=trees, max_depth=EXPERIMENT_DEPTH, min_split=3, min_leaf=2)
-        fitted_train = predict_forest(train, forest, out="predicted")
-        fitted_score = predict_forest(score.filter("valid"), forest, out="predicted")
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    in_sample = fitted_train.select(F.lit(model).alias("model"), F.lit("train").alias("split"),
-                                    F.col("label").alias("actual"), "predicted")
+    both = train.select("_g", "features", "label", F.lit(None).cast("long").alias("row_id")).unionByName(
+        score.where("valid").select("_g", "features", F.lit(None).cast("double").alias("label"), "row_id"))
+    fitted = materialize(fit_and_predict(model, train, both, "_g", trees))
+    in_sample = fitted.where("row_id is null").select(
+        F.lit(model).alias("model"), F.lit("train").alias("split"), F.col("label").alias("actual"), "predicted")
     metrics = _long_metrics(in_sample, ["model", "split"])
-    out = raw.select("row_id", *FEATURES).join(fitted_score.select("row_id", F.col("predicted").alias("prediction")),
-                                                "row_id", "left")
+    predictions = fitted.where("row_id is not null").select("row_id", F.col("predicted").alias("prediction"))
+    out = raw.select("row_id", *FEATURES).join(predictions, "row_id", "left")
     path = out_path or scratch_path(spark, "predictions")
     write_predictions_csv(out, path)
     return out, metrics
@@ -176,9 +164,7 @@ def classify_points(spark: SparkSession, data_dir: str, models=("extra_trees", "
     frequent class. Metrics and feature names are stored, and models that can't classify are
     an error.
     """
-    unknown = set(models) - {"extra_trees", "baseline"}
-    if unknown or not models:
-        raise ValueError(f"not classification models: {sorted(unknown)}")
+    check_models(models, ["extra_trees", "baseline"])
     points = materialize(parsed_points(spark, data_dir).where(F.col("yc").isin(0, 1)).select(
         F.concat_ws("|", "line_no", "file_name").alias("row_id"), F.array("xs", "ys").alias("features"),
         F.col("yc").alias("label")))
@@ -191,9 +177,9 @@ def classify_points(spark: SparkSession, data_dir: str, models=("extra_trees", "
     train = rows.where("split = 'train'")
     found = []
     if "extra_trees" in models:
-        forest = fit_forest(train, group="iteration", groups=iterations, trees=trees, max_depth=EXPERIMENT_DEPTH,
-                            min_split=3, min_leaf=2, classes=[0, 1])
-        found.append(predict_forest(rows, forest, group="iteration", out="predicted").withColumn("model", F.lit("extra_trees")))
+        forest = fit_forest(train, group="iteration", trees=trees, classes=2)
+        found.append(materialize(predict_forest(rows, forest, group="iteration", out="predicted").drop("predicted_shares"))
+                     .withColumn("model", F.lit("extra_trees")))
     if "baseline" in models:
         usual = train.groupBy("iteration").agg(F.when(F.avg("label") > 0.5, 1).otherwise(0).alias("predicted"))
         found.append(rows.join(usual, "iteration").withColumn("model", F.lit("baseline")))
@@ -204,7 +190,8 @@ def classify_points(spark: SparkSession, data_dir: str, models=("extra_trees", "
     return read_metrics(spark, root).select(*keys, "metric", "value", "n_rows")
 
 
-def svd_sweep(spark: SparkSession, data_dir: str, ks=(0, 1, 2, 3), iterations: int = ITERATIONS) -> DataFrame:
+def svd_sweep(spark: SparkSession, data_dir: str, ks=(0, 1, 2, 3), iterations: int = ITERATIONS,
+              models: Sequence[str] = ("linear", "baseline")) -> DataFrame:
     """Validation metrics after removing the top-k right singular directions, summarised per k.
 
     The same splits serve every k; the directions of each iteration come from one Gram matrix
@@ -233,11 +220,7 @@ def svd_sweep(spark: SparkSession, data_dir: str, ks=(0, 1, 2, 3), iterations: i
     train = moved.filter(F.col("split") == "train")
     stats = _group_scaler(train, ["_kg"], width)
     scaled = materialize(_apply_scaler(moved, stats, ["_kg"], width))
-    lin = _linear_by_group(scaled.filter(F.col("split") == "train"), scaled, "_kg", width).withColumn("model", F.lit("linear"))
-    means = scaled.filter(F.col("split") == "validation").groupBy("_kg").agg(F.avg("label").alias("predicted"))
-    base = scaled.join(means, "_kg").withColumn("model", F.lit("baseline"))
-    cols = ["k", "model", "iteration", "split", F.col("label").alias("actual"), "predicted"]
-    preds = lin.select(*cols).unionByName(base.select(*cols)).filter(F.col("split") == "validation")
+    preds = _group_predictions(scaled, "_kg", models).where("split = 'validation'")
     wide = M.regression_metrics(preds, ["k", "model", "iteration"], metrics=list(SUMMARY_METRICS))
     long = M.to_long(wide, ["k", "model", "iteration"], SUMMARY_METRICS)
     summary = M.metric_summary(long, ["k", "model", "metric"])
@@ -251,8 +234,9 @@ VARIATIONS = (
 )
 
 
-def variation_sweep(spark: SparkSession, data_dir: str, variations=VARIATIONS, iterations: int = ITERATIONS) -> DataFrame:
-    """The holdout experiment (linear model and baseline) once per named feature configuration.
+def variation_sweep(spark: SparkSession, data_dir: str, variations=VARIATIONS, iterations: int = ITERATIONS,
+                    models: Sequence[str] = ("linear", "baseline")) -> DataFrame:
+    """The holdout experiment once per named feature configuration.
 
     Each configuration drops its listed features before cleaning; the splits are the same for
     every configuration that keeps the same clean rows. Summaries are stacked by variation.
@@ -262,13 +246,84 @@ def variation_sweep(spark: SparkSession, data_dir: str, variations=VARIATIONS, i
         clean, names = clean_training(spark, data_dir, drop=("batch", "loaded_at", "row_note", "emb") + tuple(dropped))
         clean = materialize(clean)
         splits = repeated_splits(clean, iterations)
-        preds = _experiment_predictions(clean, splits, len(names), ("linear", "baseline"))
+        preds = _experiment_predictions(clean, splits, len(names), models)
         long = _long_metrics(preds, ["model", "iteration", "split"])
         summary = M.metric_summary(long, ["model", "split", "metric"]).withColumn("variation", F.lit(name))
         out = summary if out is None else out.unionByName(summary)
     return out.select("variation", "model", "split", "metric", "median", "mean", "min", "max", "std", "iterations")
 
 
+def best_model_predictions(spark: SparkSession, data_dir: str, models: Sequence[str] = tuple(REGRESSORS),
+                           iterations: int = ITERATIONS, trees: int = EXPERIMENT_TREES, metrics_root: str | None = None,
+                           out_path: str | None = None) -> DataFrame:
+    """Predictions for every scoring row by the model that did best in a repeated holdout experiment.
+
+    The best model has the smallest mean of the validation median absolute errors, ties to the
+    first name. It is chosen from the stored metrics and fitted again on all clean rows.
+    """
+    check_models(models, REGRESSORS)
+    root = metrics_root or scratch_path(spark, "model-choice")
+    train_validate(spark, data_dir, models, iterations, trees, root)
+    errors = read_metrics(spark, root).where("split = 'validation' and metric = 'median_ae'")
+    best = errors.groupBy("model").agg(F.avg("value").alias("error")).orderBy("error", "model").first()["model"]
+    found, _ = full_inference(spark, data_dir, best, out_path, trees)
+    return found.select("row_id", F.lit(best).alias("model"), "prediction")
+
+
+#: Named chains of transforms: whether the embedding joins the features, and the steps before scaling.
+SETTINGS = {"plain": (False, ()), "svd1_pca3": (True, (without_directions(1), tail_components(EMBEDDING_WIDTH, 3)))}
+
+
+def outcome_errors(spark: SparkSession, data_dir: str, settings: Sequence[str] = tuple(SETTINGS),
+                   models: Sequence[str] = ("linear", "extra_trees", "baseline"), trees: int = EXPERIMENT_TREES,
+                   out_root: str | None = None) -> DataFrame:
+    """Errors of models fitted on all training rows, on those rows and on outcomes observed later.
+
+    For every setting the chain of transforms is fitted on the training rows and stored, read
+    back and applied to the rows to score. The baseline is the mean training target. All
+    predictions are written below ``out_root`` by setting, null where features are incomplete.
+    """
+    check_models(settings, SETTINGS)
+    check_models(models, [*REGRESSORS, "baseline"])
+    root = out_root or scratch_path(spark, "outcomes")
+    observed = read_table(spark, data_dir, "score_outcomes").where(is_finite("y")).select("row_id", F.col("y").alias("actual")).distinct()
+    reports = []
+    for setting in settings:
+        embedded, steps = SETTINGS[setting]
+        train = with_embedding(spark, data_dir).where("features is not null") if embedded else clean_training(spark, data_dir)[0]
+        train = materialize(train)
+        width = len(FEATURES) + EMBEDDING_WIDTH * embedded
+        write_chain(spark, fit_chain(moments(train, "features", width), [*steps, standardised]), f"{root}/transforms/setting={setting}")
+        chain = read_chain(spark, f"{root}/transforms/setting={setting}")
+        rows = transform(train.select(F.lit("train").alias("split"), "row_id", "features", "label"), chain).unionByName(
+            transform(_scoring_features(spark, data_dir, embedded), chain)).withColumn("_g", F.lit(0).cast("long"))
+        rows = materialize(rows)
+        fit_rows, known = rows.where("split = 'train'"), rows.where("features is not null")
+        for model in models:
+            if model == "baseline":
+                found = known.crossJoin(F.broadcast(fit_rows.agg(F.avg("label").alias("predicted"))))
+            else:
+                found = fit_and_predict(model, fit_rows, known, "_g", trees)
+            found = materialize(found.select("split", "row_id", "label", "predicted"))
+            to_score = rows.where("split = 'outcome'").select("row_id").join(found.where("split = 'outcome'"), "row_id", "left")
+            write_predictions_csv(to_score.select("row_id", F.col("predicted").alias("prediction")), f"{root}/predictions/{setting}/{model}")
+            pairs = found.where("split = 'train'").select("split", F.col("label").alias("actual"), "predicted").unionByName(
+                found.where("split = 'outcome'").join(observed, "row_id").select("split", "actual", "predicted"))
+            reports.append(pairs.select(F.lit(setting).alias("setting"), F.lit(model).alias("model"), "*"))
+    errors = _long_metrics(materialize(reduce(DataFrame.unionByName, reports)), ["setting", "model", "split"])
+    return errors.select("setting", "model", "split", "metric", "value", "n_rows")
+
+
+def _scoring_features(spark: SparkSession, data_dir: str, embedded: bool) -> DataFrame:
+    """All scoring rows; features are null where a value is missing or infinite."""
+    values = F.array(*[F.col(c).cast("double") for c in FEATURES])
+    usable = F.forall(values, is_finite)
+    if embedded:
+        usable, values = usable & fits_embedding("emb"), F.concat(values, "emb")
+    return read_table(spark, data_dir, "score_rows").select(
+        F.lit("outcome").alias("split"), "row_id", F.when(usable, values).alias("features"), F.lit(None).cast("double").alias("label"))
+
+
 def prediction_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows with the linear-model prediction written as headed CSV and read back."""
     from pyspark.sql import types as T

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstat.functions.numeric import is_finite
@@ -10,6 +10,7 @@ from sparkstat.operators import features as T
 from sparkstat.operators.linalg import least_squares, linear_predict
 from sparkstat.operators.order_stats import exact_quantiles
 from sparkstat.operators.sampling import ceil_share, holdout_membership
+from sparkstat.operators.transforms import fit_chain, moments, tail_components, transform, without_directions
 from sparkstat.session import read_table, scratch_path
 from sparkstat.sources.tables import (
     SCORE_EXTRA_DROP, TRAIN_DROP, clean_training_rows, drop_columns, row_counts, scoring_rows,
@@ -67,9 +68,13 @@ def assembled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assembled_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered feature names of the assembled array: named columns, then array columns."""
-    names = assembled_features(spark, data_dir)[1]
-    return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string")
+    """The name of every position of the assembled array; those of an array column are numbered from 0."""
+    train, names = read_table(spark, data_dir, "train_rows"), assembled_features(spark, data_dir)[1]
+    arrays = [n for n, t in train.dtypes if n in names and t.startswith("array")]
+    # Nearly all arrays of a column are equally long, so its usual length names the positions.
+    widths = train.agg(*[F.mode(F.when(F.col(n).isNotNull(), F.size(n))).alias(n) for n in arrays]).first().asDict() if arrays else {}
+    ordered = [m for n in names for m in ([f"{n}_{i}" for i in range(widths[n] or 0)] if n in arrays else [n])]
+    return spark.createDataFrame(list(enumerate(ordered)), "position int, name string")
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +129,20 @@ def scaled_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.select("row_id", T.standard_scale(F.col("features"), means, stds).alias("features"))
 
 
-def _with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean training rows whose embedding has the expected width and only finite values."""
+def with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean training rows that have an embedding, with it behind the other features.
+
+    Features are null where the embedding hasn't the expected width or holds a missing or
+    infinite value.
+    """
     clean, _ = clean_training(spark, data_dir)
-    emb = read_table(spark, data_dir, "train_rows").select("row_id", "emb").distinct()
-    ok = (F.size("emb") == EMBEDDING_WIDTH) & F.forall("emb", lambda v: is_finite(v))
-    return clean.join(emb.filter(ok), "row_id").select(
-        "row_id", F.concat("features", "emb").alias("features"), "label"
-    )
+    emb = read_table(spark, data_dir, "train_rows").select("row_id", "emb").where("emb is not null").distinct()
+    return clean.join(emb, "row_id").select("row_id", F.when(fits_embedding("emb"), F.concat("features", "emb")).alias("features"), "label")
+
+
+def fits_embedding(name: str) -> Column:
+    """Whether an embedding has the expected width and only finite values."""
+    return F.coalesce((F.size(name) == EMBEDDING_WIDTH) & F.forall(name, is_finite), F.lit(False))
 
 
 def sliced_features(spark: SparkSession, data_dir: str, tail: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -147,21 +158,18 @@ def sliced_features(spark: SparkSession, data_dir: str, tail: int = EMBEDDING_WI
 
 def svd_denoised(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Rows with the top-k right singular directions of the uncentred training matrix removed."""
-    rows = _with_embedding(spark, data_dir)
-    width = len(FEATURES) + EMBEDDING_WIDTH
-    if k == 0:
-        return rows.select("row_id", "features")
-    v = T.top_right_singular_vectors(rows, "features", width, k)
-    return rows.select("row_id", T.remove_directions(F.col("features"), v).alias("features"))
+    return _refitted(with_embedding(spark, data_dir), [without_directions(k)] if k else [])
 
 
 def tail_pca(spark: SparkSession, data_dir: str, c: int = 3) -> DataFrame:
     """Head features followed by the top-c centred principal-component scores of the tail."""
-    rows = _with_embedding(spark, data_dir)
-    head, tail = T.split_tail(F.col("features"), EMBEDDING_WIDTH)
-    parts = rows.select("row_id", head.alias("head"), tail.alias("tail"))
-    mean, comps = T.pca_fit(parts, "tail", EMBEDDING_WIDTH, c)
-    return parts.select("row_id", F.concat("head", T.pca_scores(F.col("tail"), mean, comps)).alias("features"))
+    return _refitted(with_embedding(spark, data_dir), [tail_components(EMBEDDING_WIDTH, c)])
+
+
+def _refitted(rows: DataFrame, steps: list) -> DataFrame:
+    """Transform rows by steps fitted on those with features; the others keep null features."""
+    chain = fit_chain(moments(rows, "features", len(FEATURES) + EMBEDDING_WIDTH), steps) if steps else []
+    return transform(rows.select("row_id", "features"), chain)
 
 
 def linear_fit(spark: SparkSession, data_dir: str):

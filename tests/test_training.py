@@ -1,6 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sparkstat.operators.features import split_tail
+from sparkstat.operators.transforms import fit_chain, moments, standardised
 from sparkstat.plans import training as TR
 from tests.support import assert_frames_match, duck
 
@@ -43,19 +46,43 @@ def test_linear_fit_matches_numpy(spark, sf001):
     assert abs(residuals.sum()) < 1e-6 * len(residuals)
 
 
-def test_svd_denoise_is_orthogonal_to_removed_directions(spark, sf001):
-    out = np.vstack(TR.svd_denoised(spark, sf001, k=2).toPandas()["features"].to_numpy())
-    base = np.vstack(TR.svd_denoised(spark, sf001, k=0).toPandas()["features"].to_numpy())
+def with_features(frame):
+    """Feature matrix of the rows that have one, and how many have none."""
+    found = frame.toPandas()["features"]
+    return np.vstack(found.dropna()), found.isna().sum()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_svd_denoise_is_orthogonal_to_removed_directions(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    clean = duck(data_dir, f"""SELECT count(*) n, count(*) FILTER (len(emb) = 8 AND list_bool_and([isfinite(x) AND x IS NOT NULL FOR x IN emb])) fit
+        FROM ({TR.CLEAN_TRAINING_SQL}) JOIN (SELECT DISTINCT row_id, emb FROM train_rows WHERE emb IS NOT NULL) USING (row_id)""")
+    (out, missing), (base, unfit) = (with_features(TR.svd_denoised(spark, data_dir, k=k)) for k in (2, 0))
+    assert missing == unfit == clean["n"][0] - clean["fit"][0] and len(out) == clean["fit"][0]
     _, _, vt = np.linalg.svd(base, full_matrices=False)
     assert out.shape[1] == 13
-    assert np.abs(out @ vt[:2].T).max() < 1e-6 * np.abs(base).max()
+    assert np.allclose(np.sort(out, axis=0), np.sort(base - base @ vt[:2].T @ vt[:2], axis=0))
 
 
 def test_tail_pca_scores_are_centred_and_uncorrelated(spark, sf001):
-    f = np.vstack(TR.tail_pca(spark, sf001, c=3).toPandas()["features"].to_numpy())
+    f, missing = with_features(TR.tail_pca(spark, sf001, c=3))
     scores = f[:, 5:]
-    assert scores.shape[1] == 3
+    assert scores.shape[1] == 3 and missing > 0
     np.testing.assert_allclose(scores.mean(axis=0), 0, atol=1e-9)
     cov = np.cov(scores.T, bias=True)
     assert np.abs(cov - np.diag(np.diag(cov))).max() < 1e-8
     assert np.all(np.diff(np.diag(cov)) <= 1e-12)
+
+
+def test_short_arrays_are_all_tail(spark):
+    rows = spark.createDataFrame([([1.0, 2.0, 3.0],), ([1.0],), ([],), (None,)], "x array<double>")
+    got = rows.select(*split_tail(F.col("x"), 2)).collect()
+    assert [tuple(r) for r in got] == [([1.0], [2.0, 3.0]), ([], [1.0]), ([], []), (None, None)]
+
+
+def test_large_means_cost_no_precision(spark):
+    x = np.random.default_rng(2).standard_normal((500, 2)) + [1e8, 0]
+    frame = spark.createDataFrame([(r,) for r in x.tolist()], "features array<double>").repartition(4)
+    (name, matrix, offset), = fit_chain(moments(frame, "features", 2), [standardised])
+    found = x @ matrix.T + offset
+    assert name == "standardised" and np.allclose(found.std(axis=0), 1, atol=1e-6) and np.allclose(found.mean(axis=0), 0, atol=1e-6)
