@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from sparkstat.llm.textbatch import column, joined_texts, with_text_results, without
+from sparkstat.session import materialize
 
 #: Items are searched in blocks of at most this many bytes, so what a task holds is bounded.
 BLOCK_BYTES = 16 << 20
@@ -174,5 +175,6 @@ def find_items(
                 "hit_items": F.array_sort(F.array_union("hit_items", "__hit_items")),
             }).drop(*inner)
         if not last:
-            found = found.withColumnsRenamed({r: f"__{r}" for r in results})
+            # Stored, so that a task never holds the tables of two blocks.
+            found = materialize(found).withColumnsRenamed({r: f"__{r}" for r in results})
     return found

@@ -56,11 +56,11 @@ def _log_odds(chance: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def _shrunk(groups: DataFrame, total: str, count: str, prior: Column, name: str) -> DataFrame:
-    """Group means drawn towards ``prior``, the more the fewer documents a group has.
+def _prior_weight(groups: DataFrame, total: str, count: str, prior: Column) -> Column:
+    """How many documents the prior of a group counts for.
 
-    The prior counts as many documents as fit the spread: variance within groups over
-    variance between them, by the method of moments. The spread is one aggregate of all groups.
+    That is variance within groups over variance between them, by the method of moments, so
+    sites that are much alike are drawn more towards it. One aggregate of all groups gives it.
     """
     mean = F.col(total) / F.col(count)
     spread = groups.agg(
@@ -70,8 +70,12 @@ def _shrunk(groups: DataFrame, total: str, count: str, prior: Column, name: str)
     ).first()
     within = spread["within"] or 0.0
     between = max((spread["between"] or 0.0) - within * (spread["rarity"] or 0.0), 1e-4)
-    weight = F.lit(max(within, 1e-4) / between)
-    return groups.withColumn(name, (F.col(total) + weight * prior) / (F.col(count) + weight))
+    return F.lit(max(within, 1e-4) / between)
+
+
+def _shrunk(total: Column, count: Column, weight: Column, prior: Column) -> Column:
+    """A group's mean drawn towards ``prior``, the more the fewer documents it has."""
+    return (total + weight * prior) / (count + weight)
 
 
 def score_quality(df: DataFrame, text: str, host: str, path: str, weights: np.ndarray, least: float = 0.5,
@@ -79,14 +83,17 @@ def score_quality(df: DataFrame, text: str, host: str, path: str, weights: np.nd
     """Add ``evidence``, ``host_quality``, ``path_quality``, ``quality`` and ``kept``.
 
     ``evidence`` is the classifier's chance that the text alone is good. A host's quality is
-    the mean evidence of its documents shrunk towards the mean of all, a path's is shrunk
-    towards its host. ``quality`` adds the path's log-odds against the mean of all to those of
-    the text, and ``kept`` marks documents of quality ``least`` or more. Null hosts are one
-    host, null paths one path of their host; a null text is judged as an empty one.
+    the mean evidence of its other documents shrunk towards the mean of all, a path's is shrunk
+    towards its host; a document's own evidence counts in neither. ``quality`` adds the path's
+    log-odds against the mean of all to those of the text, and ``kept`` marks documents of
+    quality ``least`` or more. Null hosts are one host, null paths one path of their host; a
+    null text is judged as an empty one.
     """
     results = ["evidence", "host_quality", "path_quality", "quality", "kept"]
     names = without(df.columns, results) if keep is None else keep
     shared = df.sparkSession.sparkContext.broadcast(weights)
+    # A null leaves a hash as it is, so each name comes with a mark that says whether there is one.
+    site = [c for name in (host, path) for c in (column(name).isNull(), column(name))]
 
     def chances(texts: pa.Array) -> list:
         x = np.array([text_features(t) for t in texts.to_pylist()])
@@ -95,15 +102,20 @@ def score_quality(df: DataFrame, text: str, host: str, path: str, weights: np.nd
     scored = materialize(
         with_text_results(
             df.select(*[column(n) for n in dict.fromkeys([*names, text])],
-                      F.xxhash64(F.lit(1), column(host)).alias("__host"), F.xxhash64(F.lit(2), column(host), column(path)).alias("__path")),
+                      F.xxhash64(F.lit(1), *site[:2]).alias("__host"), F.xxhash64(F.lit(2), *site).alias("__path")),
             text, [StructField("evidence", DoubleType())], chances, [*names, "__host", "__path"]))
     paths = materialize(scored.groupBy("__host", "__path").agg(F.sum("evidence").alias("path_total"), F.count("*").alias("path_n")))
     hosts = paths.groupBy("__host").agg(F.sum("path_total").alias("host_total"), F.sum("path_n").alias("host_n"))
     sums = hosts.agg(F.sum("host_total"), F.sum("host_n")).first()
     mean = F.lit((sums[0] or 0.0) / (sums[1] or 1))
-    hosts = _shrunk(hosts, "host_total", "host_n", mean, "host_quality").select("__host", "host_quality")
-    sites = _shrunk(paths.join(hosts, "__host"), "path_total", "path_n", F.col("host_quality"), "path_quality")
-    sites = materialize(sites.select(F.col("__path").alias("__of"), "host_quality", "path_quality"))
+    host, path = ((F.col(f"{site}_total"), F.col(f"{site}_n")) for site in ("host", "path"))
+    host_weight = _prior_weight(hosts, "host_total", "host_n", mean)
+    sites = materialize(paths.join(hosts, "__host").drop("__host").withColumnRenamed("__path", "__of"))
+    path_weight = _prior_weight(sites, "path_total", "path_n", _shrunk(*host, host_weight, mean))
+    others = [(total - F.col("evidence"), count - 1) for total, count in (host, path)]
+    joined = scored.join(sites, F.col("__path") == F.col("__of"))
+    joined = joined.withColumn("host_quality", _shrunk(*others[0], host_weight, mean))
+    joined = joined.withColumn("path_quality", _shrunk(*others[1], path_weight, F.col("host_quality")))
     odds = _log_odds(F.col("evidence")) + _log_odds(F.col("path_quality")) - _log_odds(mean)
-    joined = scored.join(sites, F.col("__path") == F.col("__of")).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    joined = joined.withColumn("quality", 1 / (1 + F.exp(-odds)))
     return joined.select(*[column(n) for n in names], *results[:4], (F.col("quality") >= least).alias("kept"))

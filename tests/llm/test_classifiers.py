@@ -52,6 +52,17 @@ def test_sparse_sites_stay_near_the_mean(spark):
     assert abs(means["big", "b"] - raw["big", "b"]) < abs(means["new", "a"] - raw["new", "a"])
 
 
+def test_missing_hosts_and_paths_are_sites_of_their_own(spark):
+    weights = np.zeros(len(quality.text_features("")))
+    weights[ord("a")] = 3.0
+    rows = [(1, None, "en", "aaaa"), (2, "en", None, "bbbb"), (3, None, None, "aaaa"), (4, None, "en", "bb"), (5, "en", None, "ab")]
+    got = quality.score_quality(spark.createDataFrame(rows, "id long, host string, path string, text string"), "text", "host", "path", weights)
+    found = {r["id"]: r for r in got.collect()}
+    assert sorted(found) == [1, 2, 3, 4, 5] and got.count() == 5
+    # What a site's other documents hold counts, not the document itself.
+    assert found[4]["path_quality"] > found[1]["path_quality"] and found[2]["path_quality"] > found[5]["path_quality"]
+
+
 def test_languages_of_documents_not_learned_from(spark, sf01, labels):
     rows = jobs.document_languages(spark, sf01).toPandas().set_index("doc_id")
     both = labels.join(rows)

@@ -17,3 +17,13 @@ def test_empty_and_odd_tables(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), odd).count() == 0
         assert stage(spark, docs, odd).count() > 0
+
+
+def test_clashing_names_and_repeated_ids(spark, odd):
+    text = "one text that is long enough to make a few shingles of four words, more or less"
+    rows = [(1, text, 1), (1, text, 2), (2, text, 3), (None, text, 4), (None, "quite another text without any number that names it", 5)]
+    docs = spark.createDataFrame([(*r, r[2], "x", r[2]) for r in rows], "doc_id long, text string, hit_items int, __id int, `a.b` string, component_id int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns and all(r["hit_items"] == r["__id"] == r["component_id"] for r in kept.collect())
+        assert kept.count() == (2 if name == "SimHash near-dedup" else 5)
