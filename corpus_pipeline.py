@@ -12,32 +12,51 @@ from pyspark.sql import functions as F
 
 from sparkstat.llm import decontaminate, lines, simhash, tokenise, toxicity
 from sparkstat.llm.jobs import labelled_documents
+from sparkstat.llm.textbatch import column
 from sparkstat.session import materialize, read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Text and id, with all other columns in one, so that no name clashes with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*[column(n) for n in docs.columns if n != "text"]).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select(*[F.col("text") if n == "text" else F.col("others").getField(n).alias(n) for n in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose chance of being toxic is 0.3 or more."""
     model = toxicity.train(labelled_documents(docs, read_table(spark, sf_dir, "labels")), "text", "toxic")
-    return toxicity.score_toxicity(docs, "text", model).where("toxicity < 0.3").select(*docs.columns)
+    return _unpacked(toxicity.score_toxicity(_packed(docs), "text", model).where("toxicity < 0.3"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each line of ten characters or more only in the first document that holds it."""
-    kept = lines.drop_repeated_lines(docs, "doc_id", "text")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = _unpacked(lines.drop_repeated_lines(_packed(docs), "doc_id", "text"), docs)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), "doc_id", "text", shingle=4, distance=4)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(materialize(others), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id.
+
+    Of rows that share this id one stays, and rows without an id come after all others.
+    """
+    rows = materialize(_packed(docs).withColumn("place", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select("place", "text"), "place", "text", shingle=4, distance=4)
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    members = rows.select("doc_id", "place").join(groups.select("place", "component_id"), "place")
+    first = members.groupBy("component_id").agg(F.min(member).alias("first")).select("first.place")
+    return _unpacked(rows.join(materialize(first), "place", "left_semi"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold ten consecutive words of a benchmark item."""
-    found = decontaminate.find_items(docs, "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text", width=10)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    items = read_table(spark, sf_dir, "benchmark")
+    return _unpacked(decontaminate.find_items(_packed(docs), "text", items, "item_id", "text", width=10).where(F.size("hit_words") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

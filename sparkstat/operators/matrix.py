@@ -7,6 +7,8 @@ NULL values and absent cells are 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,7 +52,16 @@ def _parts(cells: DataFrame, key: str, i: str, j: str, v: str) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def _dense_norms(pdf: pd.DataFrame, order: int | str) -> pd.DataFrame:
+#: Norms that need the singular values, and how NumPy calls them.
+SINGULAR_NORMS = {"2": 2, "-2": -2, "nuc": "nuc"}
+
+
+def _dense_norms(order: int | str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Norms of S and K of one matrix, from its cells."""
+    return lambda cells: _norms(cells, order)
+
+
+def _norms(pdf: pd.DataFrame, order: int | str) -> pd.DataFrame:
     n = int(max(pdf["r"].max(), pdf["c"].max())) + 1
     s = np.zeros((n, n))
     k = np.zeros((n, n))
@@ -123,7 +134,7 @@ def spectral_symmetry(
     small = sized.filter(F.col("_width") <= dense_width_cap).select(
         F.col(key).alias("_id"), "r", "c", "s", "k"
     )
-    dense = small.groupBy("_id").applyInPandas(lambda pdf: _dense_norms(pdf, 2), "_id string, _s double, _k double")
+    dense = small.groupBy("_id").applyInPandas(_dense_norms(2), "_id string, _s double, _k double")
     dense = dense.withColumnRenamed("_id", key)
     wide = sized.filter(F.col("_width") > dense_width_cap).drop("_width")
     all_ids = width.select(key)
@@ -146,18 +157,17 @@ def sum_and_nuclear_symmetry(
     j: str = "j",
     v: str = "v",
     dense_width_cap: int = DENSE_WIDTH_CAP,
+    singular: tuple[str, ...] = ("nuc",),
 ) -> DataFrame:
-    """Scores under the norms 1, -1, inf, -inf and nuc, one row per matrix and ``norm``.
+    """Scores under the norms 1, -1, inf, -inf and those in ``singular``, one row per matrix and ``norm``.
 
     1 and -1 are the largest and smallest column sum of absolute values, inf and -inf those of
     the rows, which are equal here because S is symmetric and K antisymmetric. Rows and columns
-    without cells count with sum 0. ``nuc``, the sum of the singular values, needs a whole
-    matrix in one task, so matrices wider than ``dense_width_cap`` are an error.
+    without cells count with sum 0, at any width. ``singular`` may name nuc, 2 and -2: the sum,
+    the largest and the smallest of the singular values. They need a whole matrix in one task,
+    so for matrices wider than ``dense_width_cap`` these scores are null.
     """
     parts = materialize(_parts(cells, key, i, j, v))
-    widest = parts.agg(F.max("c") + 1).first()[0] or 0
-    if widest > dense_width_cap:
-        raise ValueError(f"nuclear norms need matrices of width {dense_width_cap} or less, not {widest}")
     sums = parts.groupBy(key, "c").agg(F.sum(F.abs("s")).alias("_s"), F.sum(F.abs("k")).alias("_k"))
     full = F.count(F.lit(1)) == F.max("c") + 1
     ends = sums.groupBy(key).agg(
@@ -167,7 +177,12 @@ def sum_and_nuclear_symmetry(
     norms = {"1": "_most", "inf": "_most", "-1": "_least", "-inf": "_least"}
     named = F.array(*[F.struct(F.lit(n).alias("norm"), F.col(c).alias("_n")) for n, c in norms.items()])
     summed = ends.select(key, F.inline(named)).select(key, "norm", "_n._s", "_n._k")
-    dense = parts.select(F.col(key).alias("_id"), "r", "c", "s", "k").groupBy("_id").applyInPandas(
-        lambda pdf: _dense_norms(pdf, "nuc"), "_id string, _s double, _k double")
-    both = summed.unionByName(dense.select(F.col("_id").alias(key), F.lit("nuc").alias("norm"), "_s", "_k"))
+    widths = parts.groupBy(key).agg((F.max("c") + 1).alias("_width"))
+    narrow = parts.join(widths.where(F.col("_width") <= dense_width_cap), key).select(F.col(key).alias("_id"), "r", "c", "s", "k")
+    both = summed
+    for name in singular:
+        found = narrow.groupBy("_id").applyInPandas(
+            _dense_norms(SINGULAR_NORMS[name]), "_id string, _s double, _k double")
+        found = widths.select(key).join(found.withColumnRenamed("_id", key), key, "left")
+        both = both.unionByName(found.withColumn("norm", F.lit(name)))
     return both.select(key, "norm", F.try_divide(F.col("_s"), F.col("_s") + F.col("_k")).alias("score"))

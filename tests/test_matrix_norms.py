@@ -3,7 +3,7 @@ import pytest
 
 from sparkstat.operators.matrix import sum_and_nuclear_symmetry
 
-ORDERS = {"1": 1, "-1": -1, "inf": np.inf, "-inf": -np.inf, "nuc": "nuc"}
+ORDERS = {"1": 1, "-1": -1, "inf": np.inf, "-inf": -np.inf, "nuc": "nuc", "-2": -2}
 
 
 def test_scores_match_dense_norms(spark):
@@ -13,7 +13,7 @@ def test_scores_match_dense_norms(spark):
     matrices["zero"] = np.zeros((2, 2))
     cells = [(m, i, j, float(v)) for m, a in matrices.items() for (i, j), v in np.ndenumerate(a) if v or i == j == len(a) - 1]
     cells += [("a", 0, 0, None), ("a", 0, 1, 2.0), ("a", 0, 1, -2.0)]
-    found = sum_and_nuclear_symmetry(spark.createDataFrame(cells, "matrix_id string, i int, j int, v double")).collect()
+    found = sum_and_nuclear_symmetry(spark.createDataFrame(cells, "matrix_id string, i int, j int, v double"), singular=("nuc", "-2")).collect()
     assert len(found) == len(matrices) * len(ORDERS)
     for row in found:
         a = matrices[row["matrix_id"]]
@@ -21,7 +21,7 @@ def test_scores_match_dense_norms(spark):
         assert row["score"] == (pytest.approx(s / (s + k)) if s + k else None), row
 
 
-def test_too_wide_matrix_is_an_error(spark):
-    cells = spark.createDataFrame([("a", 0, 9, 1.0)], "matrix_id string, i int, j int, v double")
-    with pytest.raises(ValueError):
-        sum_and_nuclear_symmetry(cells, dense_width_cap=9)
+def test_wide_matrix_keeps_its_sum_norms(spark):
+    cells = spark.createDataFrame([("a", 0, 9, 1.0), ("b", 0, 1, 1.0)], "matrix_id string, i int, j int, v double")
+    found = {(r["matrix_id"], r["norm"]): r["score"] for r in sum_and_nuclear_symmetry(cells, dense_width_cap=9).collect()}
+    assert len(found) == 10 and found["a", "nuc"] is None and found["b", "nuc"] == found["a", "1"] == found["a", "inf"] == 0.5
