@@ -23,23 +23,38 @@ LEVEL = 3
 GAIN = 4
 #: Texts with this many toxic words or more share one calibrated probability.
 MOST = 5
+#: Runs of more letters are not words but text without spaces.
+UNSPACED = 40
 #: Distinct words whose result a task remembers.
 REMEMBERED = 400_000
 
 #: Odd numbers that order the 16-byte strings of a text in two unrelated ways.
 ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
-WORD = re.compile(r"([^\W\d_]{1,8})[^\W\d_]*")
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def text_words(text: str | None) -> Counter:
-    """How often each word occurs, by its first eight letters in lower case."""
+    """How often each run of letters occurs, in lower case."""
     return Counter(WORD.findall((text or "").lower()))
 
 
-def word_windows(word: str) -> tuple[str, str]:
+def beginnings(word: str) -> list[str]:
     """The first four and the first eight letters; a full stop marks the end of shorter words."""
-    return word[:4] if len(word) > 3 else word + ".", word if len(word) > 7 else word + "."
+    return [word[:4] if len(word) > 3 else word + ".", word[:8] if len(word) > 7 else word + "."]
+
+
+def word_windows(word: str) -> list[str]:
+    """Windows over all letters of a word: its beginnings, every eight letters on end, and its last
+    five to seven, so that a word is also found inside and at the end of a compound."""
+    if len(word) <= 8:
+        return beginnings(word)
+    return [word[:4], *(word[i : i + 8] for i in range(len(word) - 7)), *(word[-n:] + "." for n in (5, 6, 7))]
+
+
+def learned_windows(word: str) -> list[str]:
+    """Windows that can enter a dictionary: beginnings of words, and all of text without spaces."""
+    return beginnings(word) if len(word) <= UNSPACED else word_windows(word)
 
 
 def window_code(window: str) -> bytes:
@@ -161,7 +176,7 @@ def train(labelled: DataFrame, text: str, label: str, lift: float = 100.0, least
                 found: dict[tuple[int, int], Counter] = defaultdict(Counter)
                 for t, y in zip(*(c.to_pylist() for c in part.columns)):
                     source = origin(t)
-                    held = {""}.union(*map(word_windows, text_words(t)))
+                    held = {""}.union(*map(learned_windows, text_words(t)))
                     found[source % 2, y].update(dict.fromkeys(held, 1 / copied.value.get((source, y), 1)))
                 table = [(w, half, y, n) for (half, y), c in found.items() for w, n in c.items()]
                 if table:

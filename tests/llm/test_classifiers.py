@@ -31,6 +31,8 @@ def test_words_of_a_rare_language_are_learned(spark):
     rows += [(f"{copied} {n}", 1) for n in range(40)]
     model = toxicity.train(spark.createDataFrame(rows, "text string, label int"), "text", "label")
     assert model.toxic("vilewort") and model.toxic("hrubslov") and not model.toxic("samename")
+    # All letters count, not only the beginning of a word.
+    assert model.toxic("donauvilewort") and model.toxic("donauvilewortung") and not model.toxic("donausamename")
 
 
 def test_quality_of_documents_not_learned_from(spark, sf01, labels):
