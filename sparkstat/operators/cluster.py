@@ -8,6 +8,7 @@ grow with the number of passes and a lost executor only repeats the current pass
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,31 +43,23 @@ def aggregate_center(stat: Callable[[Column], Column]) -> CenterFn:
 
 
 def _centre_arrays(centres: DataFrame, group: Sequence[str], coords: Sequence[str]) -> DataFrame:
-    return centres.groupBy(*group).agg(
-        F.collect_list(F.struct(F.col("cluster"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)])).alias("_centres")
-    )
+    centre = F.struct(F.col("cluster"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)])
+    return centres.groupBy(*group).agg(F.sort_array(F.collect_list(centre)).alias("_centres"))
 
 
-def assign_nearest(points: DataFrame, centres: DataFrame, group: Sequence[str], coords: Sequence[str]) -> DataFrame:
+def assign_nearest(points: DataFrame, arrays: DataFrame, group: Sequence[str], coords: Sequence[str]) -> DataFrame:
     """Add ``cluster`` and ``dist2``: the centre of the same group with least squared distance.
 
-    Ties go to the lowest cluster index. Centres are gathered per group into one small
-    array (k entries), joined to the points and searched with a native array expression.
+    ``arrays`` has one row per group, with its k centres in ``_centres``. They are joined to the
+    points and searched with a native array expression. Ties go to the lowest cluster index.
     """
-    group = list(group)
-    arrays = _centre_arrays(centres, group, coords)
 
     def dist(c):
         return sum(((F.col(p) - c[f"_c{i}"]) * (F.col(p) - c[f"_c{i}"]) for i, p in enumerate(coords)), F.lit(0.0))
 
     best = F.array_min(F.transform("_centres", lambda c: F.struct(dist(c).alias("d"), c["cluster"].alias("k"))))
-    if not group:
-        points, arrays, group = points.withColumn("_all", F.lit(0)), arrays.withColumn("_all", F.lit(0)), ["_all"]
-    joined = points.join(arrays, group)
-    out = joined.withColumn("_best", best).select(
-        *points.columns, F.col("_best.k").alias("cluster"), F.col("_best.d").alias("dist2")
-    )
-    return out.drop("_all")
+    return points.join(arrays, list(group)).withColumn("_best", best).select(
+        *points.columns, F.col("_best.k").alias("cluster"), F.col("_best.d").alias("dist2"))
 
 
 def assign_fixed(points: DataFrame, centres: Sequence[Sequence[float]], coords: Sequence[str]) -> DataFrame:
@@ -91,6 +84,56 @@ def initial_centres(points: DataFrame, group: Sequence[str], coords: Sequence[st
     return picked.select(*group, "cluster", *coords)
 
 
+def _started(centres: DataFrame, group: list[str], coords: list[str], k: int, passes: int) -> DataFrame:
+    """Groups that begin with the given centres after ``passes`` passes; those with fewer than ``k`` are left out."""
+    return _centre_arrays(centres, group, coords).where(F.size("_centres") == k).select(
+        *group, "_centres", F.lit(None).cast("long").alias("_mark"), F.lit(0).alias("_step"),
+        F.lit("moving").alias("_state"), F.lit(None).cast("int").alias("_hole"), F.lit(passes).alias("_passes"))
+
+
+def _next_centres(live: DataFrame, updated: DataFrame, group: list[str], coords: list[str], tol: float) -> DataFrame:
+    """Put the updated centres in place and say how each group stands.
+
+    ``settled``: no centre moved. ``emptied``: a cluster lost all its points and keeps its centre
+    for now. ``cycling``: the centres are those of an earlier pass, so no further pass would
+    settle. The centres of passes 1, 2, 4, 8 and so on since the group's start are remembered by
+    a hash, one at a time, so that a cycle of any length is found.
+    """
+    found = updated.groupBy(*group).agg(F.map_from_entries(F.collect_list(
+        F.struct("cluster", F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)])))).alias("_found"))
+    fields = [f"_c{i}" for i in range(len(coords))]
+
+    def moved(old: Column) -> Column:
+        new = F.col("_found")[old["cluster"]]
+        return F.struct(old["cluster"].alias("cluster"), *[F.coalesce(new[f], old[f]).alias(f) for f in fields])
+
+    def far(old: Column, new: Column) -> Column:
+        steps = [F.abs(new[f] - old[f]) > tol * (F.abs(old[f]) + 1.0) for f in fields]
+        return reduce(Column.__or__, steps)
+
+    stepped = live.join(found, group).select(
+        *group, F.col("_centres").alias("_old"), F.transform("_centres", moved).alias("_centres"), "_mark",
+        (F.col("_step") + 1).alias("_step"),
+        F.get(F.array_except(F.transform("_centres", lambda c: c["cluster"]), F.map_keys("_found")), F.lit(0)).alias("_hole"),
+    ).withColumn("_hash", F.xxhash64("_centres"))
+    still = ~F.exists(F.zip_with("_old", "_centres", far), lambda c: c)
+    state = (F.when(still & F.col("_hole").isNull(), "settled").when(F.col("_hash") == F.col("_mark"), "cycling")
+             .when(F.col("_hole").isNotNull(), "emptied").otherwise("moving"))
+    doubled = F.col("_step").bitwiseAND(F.col("_step") - 1) == 0
+    return stepped.select(*group, "_centres", F.when(doubled, F.col("_hash")).otherwise(F.col("_mark")).alias("_mark"),
+                          "_step", state.alias("_state"), "_hole")
+
+
+def _refilled(emptied: DataFrame, assigned: DataFrame, group: list[str], coords: list[str]) -> DataFrame:
+    """Move the centre of an emptied cluster to the point that lies farthest from its own centre."""
+    point = F.struct(F.lit(0).alias("cluster"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)])
+    farthest = assigned.join(emptied.select(*group), group, "left_semi").groupBy(*group).agg(
+        F.max(F.struct("dist2", point.alias("p")))["p"].alias("_far"))
+    filled = F.transform("_centres", lambda c: F.when(
+        c["cluster"] == F.col("_hole"), F.col("_far").withField("cluster", c["cluster"])).otherwise(c))
+    return emptied.join(farthest, group).withColumn("_centres", filled).withColumn("_state", F.lit("moving")).drop("_far")
+
+
 def lloyd(
     points: DataFrame,
     group: Sequence[str],
@@ -100,47 +143,45 @@ def lloyd(
     max_passes: int = 1000,
     seed: int = 0,
     tol: float = 1e-12,
+    start: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Lloyd clustering of each group into ``k`` clusters.
-
-    Starts from k distinct random points of the group and alternates nearest-centre
-    assignment and centre updates until no centre moves by more than ``tol`` (relative),
-    or ``max_passes``. An empty cluster keeps its centre. Groups with fewer than k distinct
-    points put every point in cluster 0. Returns ``(assignments, report)``: the points
-    with ``cluster``, and per group the final centres, passes and a converged flag.
+    """Lloyd clustering of each group into ``k`` clusters, none of them empty.
+
+    Starts from k distinct random points of the group, or from ``start`` (group columns,
+    ``cluster`` from 0 and coordinates), and alternates nearest-centre assignment and centre updates until no centre moves by more than ``tol`` (relative),
+    or ``max_passes``. A cluster that loses all its points goes on from the point farthest
+    from its own centre; of several such clusters one is refilled per pass. Medians and other
+    statistics can lead back to earlier centres for ever: such a group starts again from other
+    points. Groups with fewer than k distinct points put every point in cluster 0. Returns
+    ``(assignments, report)``: the points with ``cluster``, and per group the final centres,
+    passes and a converged flag, which is false only where ``max_passes`` ended the search.
     """
     group, coords = list(group), list(coords)
     keys = group + ["cluster"]
     pts = materialize(points)
-    centres = initial_centres(pts, group, coords, k, seed)
-    sizes = centres.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
-    full = sizes.filter(F.col("_k") == k).select(*group)
-    state = materialize(
-        centres.join(full, group).withColumn("_done", F.lit(False)).withColumn("_passes", F.lit(0))
-    )
+    centres = initial_centres(pts, group, coords, k, seed) if start is None else start
+    state = materialize(_started(centres, group, coords, k, 0))
+    going = state.take(1)
     for p in range(1, max_passes + 1):
-        live = state.filter(~F.col("_done"))
-        if not live.take(1):
+        if not going:
             break
-        live_groups = live.select(*group).distinct()
-        assigned = assign_nearest(pts.join(live_groups, group), live.select(*keys, *coords), group, coords)
-        updated = center(assigned, keys, coords).select(*keys, *[F.col(c).alias(f"_n_{c}") for c in coords])
-        merged = live.join(updated, keys, "left").select(
-            *keys,
-            *[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) for c in coords],
-            *[F.col(c).alias(f"_o_{c}") for c in coords],
-        )
-        moves = [F.abs(F.col(c) - F.col(f"_o_{c}")) / (F.abs(F.col(f"_o_{c}")) + 1.0) for c in coords]
-        merged = merged.withColumn("_moved", F.greatest(*moves) if len(moves) > 1 else moves[0])
-        verdict = merged.groupBy(*group).agg((F.max("_moved") <= tol).alias("_done"))
-        stepped = merged.join(verdict, group).select(*keys, *coords, "_done", F.lit(p).alias("_passes"))
-        state = materialize(state.filter(F.col("_done")).unionByName(stepped))
-    final = assign_nearest(pts.join(full, group), state.select(*keys, *coords), group, coords).drop("dist2")
-    degenerate = pts.join(full, group, "left_anti").withColumn("cluster", F.lit(0))
-    assignments = final.unionByName(degenerate)
-    report = state.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct("cluster", *coords))).alias("centres"),
-        F.max("_passes").alias("passes"),
-        F.min(F.col("_done").cast("int")).cast("boolean").alias("converged"),
-    )
-    return assignments, report
+        live = state.where("_state != 'settled'")
+        assigned = assign_nearest(pts, live.select(*group, "_centres"), group, coords)
+        stepped = _next_centres(live, center(assigned, keys, coords), group, coords, tol).withColumn("_passes", F.lit(p))
+        settled = state.where("_state = 'settled'")
+        state = materialize(settled.unionByName(stepped))
+        standing = {r["_state"] for r in state.select("_state").distinct().collect()}
+        if p < max_passes and standing & {"emptied", "cycling"}:
+            again = state.where("_state = 'cycling'").select(*group)
+            centres = initial_centres(pts.join(again, group, "left_semi"), group, coords, k, seed + p)
+            restarted = _started(centres, group, coords, k, p)
+            refilled = _refilled(state.where("_state = 'emptied'"), assigned, group, coords)
+            state = materialize(state.where("_state in ('settled', 'moving')").unionByName(refilled).unionByName(restarted))
+        going = standing - {"settled"}
+    final = assign_nearest(pts, state.select(*group, "_centres"), group, coords).drop("dist2")
+    degenerate = pts.join(state.select(*group), group, "left_anti").withColumn("cluster", F.lit(0))
+    centre = F.transform("_centres", lambda c: F.struct(
+        c["cluster"].alias("cluster"), *[c[f"_c{i}"].alias(name) for i, name in enumerate(coords)]))
+    report = state.select(*group, centre.alias("centres"), F.col("_passes").alias("passes"),
+                          (F.col("_state") == "settled").alias("converged"))
+    return final.unionByName(degenerate), report

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkstat.operators.order_stats import exact_quantiles
+from sparkstat.operators.order_stats import exact_quantiles, totals_below
 
 REGRESSION_METRICS = ("mse", "mae", "median_ae", "r2", "mape", "smape", "maape")
 
@@ -199,10 +199,7 @@ def ranking_auc(df: DataFrame, keys: Sequence[str], actual: str, score: str) ->
         .groupBy(*keys, F.col(score).cast("double").alias("_s"))
         .agg(F.count_if(a == 1).alias("_pos"), F.count_if(a == 0).alias("_neg"))
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    counts = totals_below(counts, keys, "_s", ["_neg"])
     return (
         counts.groupBy(*keys)
         .agg(

@@ -9,7 +9,8 @@ Each pass shrinks the range by the bucket count, so a handful of passes suffice.
 
 ``rank_within_groups`` numbers rows inside groups by a sort key with a range-partitioned
 global sort (balanced even when one group holds most rows, because the sort key includes
-the order columns) plus a small table of per-partition offsets.
+the order columns) plus a small table of per-partition offsets. ``totals_below`` adds up
+columns in the same way.
 """
 
 from __future__ import annotations
@@ -23,12 +24,6 @@ from pyspark.sql import functions as F
 from sparkstat.session import materialize
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Cache a small intermediate table; lineage inside one call is only a few passes deep."""
-    df = df.persist()
-    df.count()
-    return df
-
 _BUCKETS = 4096
 # At most this many values of one group (1.6 MB of doubles) are ever sorted in one task.
 _CAP = 200_000
@@ -131,7 +126,7 @@ def kth_smallest(
     stats = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    state = _keep(
+    state = materialize(
         ranks.select(*keys, F.col(rank).cast("long").alias("_r"))
         .join(stats, keys)
         .select(*keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), "_cnt")
@@ -164,7 +159,7 @@ def exact_quantiles(
     rank_list = F.array_distinct(
         F.array(*[F.floor(p).cast("long") for p in pos], *[F.ceil(p).cast("long") for p in pos])
     )
-    state = _keep(
+    state = materialize(
         stats.select(*keys, "_n", "_lo", "_hi", F.explode(rank_list).alias("_r")).select(
             *keys, "_r", "_lo", "_hi", F.col("_r").alias("_rel"), F.col("_n").alias("_cnt")
         )
@@ -215,3 +210,20 @@ def rank_within_groups(
         .withColumn(rank_col, F.col("_off") + F.col("_m") - F.col("_m0"))
         .drop("_p", "_m", "_off", "_m0")
     )
+
+
+def totals_below(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+    """Add ``<column>_below`` for each of ``sums``: its total over the group's rows with a smaller ``order``.
+
+    ``order`` must be unique within a group. Rows are split into ranges, so that a group of any
+    size is added up by many tasks; a small table holds what lies below each range.
+    """
+    keys = list(keys)
+    ranges = materialize(df.repartitionByRange(*keys, order).withColumn("_p", F.spark_partition_id()))
+    lower = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*keys, "_p").agg(*[F.sum(c).alias(f"_o_{c}") for c in sums]).select(
+        *keys, "_p", *[F.coalesce(F.sum(f"_o_{c}").over(lower), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    added = ranges.withColumns({f"{c}_below": F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in sums})
+    return added.join(offsets, keys + ["_p"]).select(
+        *df.columns, *[(F.col(f"{c}_below") + F.col(f"_o_{c}")).alias(f"{c}_below") for c in sums])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstat.operators.distance import group_profile, hamming_distance_counts, hamming_pairs
+from sparkstat.operators.families import spelling_families
 from sparkstat.operators.histogram import equal_width_histogram
 from sparkstat.session import read_table
 from sparkstat.sources.strings import string_items
@@ -35,6 +36,11 @@ def panel_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return equal_width_histogram(counts, ["panel"], "distance", 6, weight="pairs")
 
 
+def panel_string_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings of a panel that differ by single misread characters, with the usual spelling of their family."""
+    return spelling_families(panel_strings(spark, data_dir), "panel", "seq_id", "value")
+
+
 _HAMMING = """
   (SELECT count(*) FROM range(1, least(length(a.value), length(b.value)) + 1) r
    WHERE substr(a.value, r.range::INTEGER, 1) <> substr(b.value, r.range::INTEGER, 1))
@@ -73,3 +79,17 @@ SELECT bins.panel, bins.bin, bins.lo + bins.bin * bins.w AS lower, bins.lo + (bi
        coalesce(cnt.n, 0) AS n
 FROM bins LEFT JOIN cnt USING (panel, bin)
 """
+
+PANEL_STRING_FAMILIES_SQL = f"""
+WITH RECURSIVE v AS (
+  SELECT panel, value, min(seq_id) AS node, count(*) AS n FROM sequences WHERE value IS NOT NULL GROUP BY panel, value
+), link AS (
+  SELECT a.node, b.node AS other FROM v a JOIN v b ON a.panel = b.panel AND length(a.value) = length(b.value)
+  WHERE {_HAMMING} <= 1
+), reach AS (
+  SELECT node, other FROM link UNION SELECT r.node, l.other FROM reach r JOIN link l ON l.node = r.other
+), f AS (SELECT node, min(other) AS family FROM reach GROUP BY node),
+best AS (SELECT family, arg_min(value, (-n, value)) AS corrected FROM v JOIN f USING (node) GROUP BY family)
+SELECT s.panel, s.seq_id, s.value, f.family, best.corrected
+FROM sequences s JOIN v ON s.panel = v.panel AND s.value = v.value JOIN f USING (node) JOIN best USING (family)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstat.functions.numeric import is_finite
 from sparkstat.operators import features as T
+from sparkstat.operators.drift import value_shift
 from sparkstat.operators.linalg import least_squares, linear_predict
 from sparkstat.operators.order_stats import exact_quantiles
 from sparkstat.operators.sampling import ceil_share, holdout_membership
@@ -184,6 +185,19 @@ def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.select("row_id", linear_predict(F.col("features"), coef).alias("prediction"))
 
 
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each upload batch's feature values have moved from those of the clean training rows.
+
+    Look at it before predicting: a model says little about values unlike those it was trained on.
+    """
+    clean, names = clean_training(spark, data_dir)
+    name = F.array(*[F.lit(n) for n in names])
+    trained = clean.select(F.posexplode("features").alias("_i", "value")).select(F.get(name, F.col("_i")).alias("feature"), "value")
+    score = read_table(spark, data_dir, "score_rows").select("batch", *[F.col(n).cast("double").alias(n) for n in names])
+    return value_shift(trained, score.unpivot(["batch"], names, "feature", "value"), "batch")
+
+
+
 # Reference SQL (DuckDB). -------------------------------------------------------------------
 
 CLEAN_TRAINING_SQL = """
@@ -275,3 +289,26 @@ WITH t AS (SELECT row_id, list_concat([f1, f5, f6, f7, f9], emb) AS f
            FROM (SELECT DISTINCT ON (row_id) * FROM train_rows) WHERE emb IS NOT NULL)
 SELECT row_id, f[1:len(f) - 8] AS head, f[len(f) - 7:] AS tail, f AS joined FROM t
 """
+
+SCORING_DRIFT_SQL = f"""
+WITH t AS (
+  SELECT unnest(['f1', 'f5', 'f6', 'f7', 'f9']) AS feature, unnest(features) AS v FROM ({CLEAN_TRAINING_SQL})
+), s AS (
+  SELECT batch, unnest(['f1', 'f5', 'f6', 'f7', 'f9']) AS feature, unnest([f1, f5, f6, f7, f9]) AS v FROM score_rows
+), u AS (SELECT * FROM s WHERE isfinite(v)),
+places AS (SELECT feature, v FROM t UNION SELECT feature, v FROM u),
+grid AS (SELECT DISTINCT b.batch, p.feature, p.v FROM (SELECT DISTINCT batch FROM s) b CROSS JOIN places p),
+steps AS (
+  SELECT g.batch, g.feature, g.v, coalesce(a.n, 0) AS in_training, coalesce(c.n, 0) AS in_batch
+  FROM grid g LEFT JOIN (SELECT feature, v, count(*) AS n FROM t GROUP BY ALL) a USING (feature, v)
+  LEFT JOIN (SELECT batch, feature, v, count(*) AS n FROM u GROUP BY ALL) c USING (batch, feature, v)
+), shares AS (
+  SELECT batch, feature, sum(in_training) OVER up / sum(in_training) OVER whole AS a,
+         sum(in_batch) OVER up / nullif(sum(in_batch) OVER whole, 0) AS b
+  FROM steps WINDOW up AS (PARTITION BY batch, feature ORDER BY v), whole AS (PARTITION BY batch, feature)
+), ks AS (SELECT batch, feature, max(abs(a - b)) AS ks FROM shares GROUP BY ALL),
+ends AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM t GROUP BY feature)
+SELECT batch, feature, count(*) FILTER (WHERE isfinite(v)) AS n, count(*) - count(*) FILTER (WHERE isfinite(v)) AS missing,
+       count(*) FILTER (WHERE isfinite(v) AND (v < lo OR v > hi)) AS outside, any_value(ks.ks) AS ks
+FROM s JOIN ends USING (feature) LEFT JOIN ks USING (batch, feature) GROUP BY batch, feature
+"""

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkstat.operators.cluster import lloyd, mean_center, median_center
 from sparkstat.plans import points as P
@@ -30,8 +31,7 @@ def test_points_plus_quarantine_plus_headers_equal_lines(spark, sf001):
 
 def _check_fixed_point(assigned_pdf, stat):
     for _, grp in assigned_pdf.groupby("file_name"):
-        if grp["cluster"].nunique() < 2:
-            continue
+        assert grp["cluster"].nunique() == min(2, len(grp[["xs", "ys"]].drop_duplicates()))
         xy = grp[["xs", "ys"]].to_numpy()
         lab = grp["cluster"].to_numpy()
         centres = np.array([stat(xy[lab == c], axis=0) for c in sorted(set(lab))])
@@ -58,3 +58,37 @@ def test_lloyd_small_case(spark):
         _, report = lloyd(pts, ["file_name"], ["xs", "ys"], k=2, center=center)
         got = {(c["xs"], c["ys"]) for c in report.first()["centres"]}
         assert got == expected
+
+
+def _points(spark, places):
+    rows = [("f", i, float(x), float(y)) for i, (x, y) in enumerate(places)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, xs double, ys double")
+
+
+def _starts(spark, places):
+    rows = [("f", i, float(x), float(y)) for i, (x, y) in enumerate(places)]
+    return spark.createDataFrame(rows, "file_name string, cluster int, xs double, ys double")
+
+
+@pytest.mark.parametrize("center,places,start", [
+    (mean_center, [(2, 2), (2, 3), (9, 7), (10, 5), (11, 3)], [(9, 7), (10, 5), (11, 3)]),
+    (median_center, [(0, 9), (1, 8), (4, 10), (8, 0), (11, 0)], [(1, 8), (4, 10), (0, 9)]),
+])
+def test_emptied_cluster_is_refilled(spark, center, places, start):
+    assigned, report = lloyd(_points(spark, places), ["file_name"], ["xs", "ys"], 3, center, start=_starts(spark, start))
+    assert {r["cluster"] for r in assigned.collect()} == {0, 1, 2}
+    assert report.first()["converged"]
+
+
+def test_endless_cycle_starts_again(spark):
+    """A lower and an upper cluster swap centres for ever under this statistic; left and right ones settle."""
+    def swapping(points, keys, coords):
+        height = F.when(F.max("xs") - F.min("xs") > 20, 10 - F.avg("ys")).otherwise(F.avg("ys"))
+        return points.groupBy(*keys).agg(F.avg("xs").alias("xs"), height.alias("ys"))
+
+    points, start = _points(spark, [(0, 0), (0, 10), (30, 0), (30, 10)]), _starts(spark, [(0, 0), (0, 10)])
+    run = lloyd(points, ["file_name"], ["xs", "ys"], 2, swapping, max_passes=60, start=start)[1].first()
+    assert run["converged"] and run["passes"] > 4
+    assert {(c["xs"], c["ys"]) for c in run["centres"]} == {(0.0, 5.0), (30.0, 5.0)}
+    stopped = lloyd(points, ["file_name"], ["xs", "ys"], 2, swapping, max_passes=2, start=start)[1].first()
+    assert not stopped["converged"] and stopped["passes"] == 2
