@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstat.llm.links import Forest, components, tiled
+from sparkstat.llm.links import Forest, tiled
 from sparkstat.llm.textbatch import column
+from sparkstat.operators.components import components
 from sparkstat.session import materialize
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from sparkstat.llm.links import Forest, components, tiled
+from sparkstat.llm.links import Forest, tiled
 from sparkstat.llm.textbatch import column, with_text_results
+from sparkstat.operators.components import components
 from sparkstat.session import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
