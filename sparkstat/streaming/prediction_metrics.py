@@ -1,7 +1,7 @@
 """Regression metrics maintained while prediction rows arrive as a stream.
 
 Each micro-batch (``foreachBatch``) keeps the regression rows whose ``pred_id`` has not
-been seen before, stores those ids with the batch, and stores the batch's partial sums
+been seen before, stores those rows with the batch, and stores the batch's partial sums
 (count, squared and absolute error) per run, model, iteration and split. The result table
 is the sum of all partials, rewritten (upserted by group key) after every batch. Every
 write is keyed by the batch id and overwrites its own folder, so a batch replayed after a
@@ -40,17 +40,16 @@ def _process(root: str):
         seen = _committed(spark, p["seen"], batch_id)
         if seen is not None:
             rows = rows.join(seen.select("pred_id"), "pred_id", "left_anti")
-        rows = rows.persist()
-        rows.select("pred_id").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{p['seen']}/batch_id={batch_id}"
-        )
+        # Stored once and read back, not cached: a cached table would keep a partition, and so
+        # later a file, for every shuffle partition of the session, however few rows there are.
+        rows.write.mode("overwrite").parquet(f"{p['seen']}/batch_id={batch_id}")
+        rows = spark.read.schema(rows.schema).parquet(f"{p['seen']}/batch_id={batch_id}")
         usable = rows.filter(is_finite("actual") & is_finite("predicted"))
         err = F.col("actual") - F.col("predicted")
         partial = usable.groupBy(*GROUP).agg(
             F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.sum(F.abs(err)).alias("sae")
         )
         partial.write.mode("overwrite").parquet(f"{p['partials']}/batch_id={batch_id}")
-        rows.unpersist()
         totals = spark.read.parquet(p["partials"]).filter(F.col("batch_id") <= batch_id)
         result = metrics_from_partials(totals)
         result.write.mode("overwrite").parquet(f"{p['result']}/batch_id={batch_id}")
