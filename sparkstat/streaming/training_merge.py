@@ -25,12 +25,13 @@ def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
     A grouped maximum of a struct led by the ordering columns, so partial maxima are taken
     before the shuffle and a key delivered very many times never gathers in one task.
     """
-    others = [c for c in rows.columns if c not in (key, order, "_src")]
+    keys = [c for c in rows.columns if c in (key, "b")]
+    others = [c for c in rows.columns if c not in (*keys, order, "_src")]
     best = F.max(F.struct(F.col(order).alias("_o"), F.col("_src").alias("_s"), *[F.col(c) for c in others]))
-    top = rows.groupBy(key).agg(best.alias("_best"))
+    top = rows.groupBy(*keys).agg(best.alias("_best"))
     picked = {order: F.col("_best._o"), "_src": F.col("_best._s")}
     return top.select(*[
-        F.col(key) if c == key else picked.get(c, F.col(f"_best.{c}")).alias(c) for c in rows.columns
+        F.col(c) if c in keys else picked.get(c, F.col(f"_best.{c}")).alias(c) for c in rows.columns
     ])
 
 
@@ -53,32 +54,27 @@ def read_table(spark: SparkSession, root: str, before: int | None = None, bucket
     current = m.collect()
     if not current:
         return None
-    out = None
-    for r in sorted(current, key=lambda r: r["b"]):
-        part = spark.read.parquet(f"{root}/versions/batch_id={r['v']}/b={r['b']}")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return spark.read.parquet(*[f"{root}/versions/batch_id={r['v']}/b={r['b']}" for r in sorted(current, key=lambda r: r["b"])])
 
 
 def _process(root: str, key: str, order: str, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = batch.columns
-        arriving = batch.withColumn("_src", F.lit(0))
-        arriving = _latest(arriving, key, order).withColumn("b", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        arriving = arriving.persist()
-        touched = sorted(r["b"] for r in arriving.select("b").distinct().collect())
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("b")
+        touched = sorted(r["b"] for r in batch.select(bucket).distinct().collect())
+        arriving = _latest(batch.withColumn("_src", F.lit(0)), key, order).select("*", bucket)
         stored = read_table(spark, root, before=batch_id, buckets=touched)
         merged = arriving
         if stored is not None:
-            old = stored.select(*cols).withColumn("_src", F.lit(1)).withColumn("b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            old = stored.select(*cols).withColumn("_src", F.lit(1)).select("*", bucket)
             merged = old.unionByName(arriving)
-        merged = _latest(merged, key, order).drop("_src")
+        # A task per bucket, so that a bucket is one file and not one from every task.
+        merged = _latest(merged.repartition(buckets, "b"), key, order).drop("_src")
         merged.write.mode("overwrite").partitionBy("b").parquet(f"{root}/versions/batch_id={batch_id}")
         spark.createDataFrame([(b, batch_id) for b in touched], "b int, batch_id long").write.mode("overwrite").parquet(
             f"{root}/manifest/batch_id={batch_id}"
         )
-        arriving.unpersist()
 
     return run
 
