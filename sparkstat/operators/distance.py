@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +58,35 @@ def hamming_distance_counts(
     """
     distinct = items.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     left, right = _tiled_sides(distinct, group, tile)
-    a = left.select(group, "_ta", "_tb", F.col(value).alias("_va"), F.col("_c").alias("_ca"))
-    b = right.select(group, "_ta", "_tb", F.col(value).alias("_vb"), F.col("_c").alias("_cb"))
-    return (
-        a.join(b, [group, "_ta", "_tb"])
-        .select(group, hamming_distance("_va", "_vb").alias("distance"), (F.col("_ca") * F.col("_cb")).alias("_w"))
-        .groupBy(group, "distance")
-        .agg(F.sum("_w").alias("pairs"))
-    )
+    sides = [side.select(F.col(group).alias("_g"), "_ta", "_tb", F.lit(i).alias("_side"), F.col(value).alias("_v"), "_c")
+             for i, side in enumerate((left, right))]
+    kind = items.schema[group].dataType.simpleString()
+
+    def count(tile: pa.Table) -> pa.Table:
+        strings, sizes, right = tile["_v"].to_pylist(), tile["_c"].to_numpy(), tile["_side"].to_numpy() == 1
+        distances = _distances(strings, right)
+        pairs = np.bincount(distances.ravel(), np.outer(sizes[~right], sizes[right]).ravel()).astype(np.int64)
+        found = np.flatnonzero(pairs)
+        return pa.table([pa.repeat(tile["_g"][0], len(found)), pa.array(found, pa.int32()), pairs[found]], names=["g", "distance", "pairs"])
+
+    # Tiles are few bytes but much work, so their number of tasks doesn't follow their size.
+    spread = sides[0].union(sides[1]).repartition(3 * items.sparkSession.sparkContext.defaultParallelism, "_g", "_ta", "_tb")
+    tiles = spread.groupBy("_g", "_ta", "_tb").applyInArrow(count, f"g {kind}, distance int, pairs long")
+    return tiles.groupBy(F.col("g").alias(group), "distance").agg(F.sum("pairs").alias("pairs"))
+
+
+def _distances(strings: list[str], right: np.ndarray) -> np.ndarray:
+    """Hamming distance of every left string to every right one, up to the shorter length."""
+    lengths = np.array([len(s) for s in strings])
+    width = max(1, lengths.max())
+    letters = np.array(strings, dtype=f"U{width}").view(np.uint32).reshape(-1, width)
+    known, letters = np.unique(letters, return_inverse=True)
+    letters = letters.reshape(-1, width).astype(np.min_scalar_type(len(known)))
+    total = np.zeros((np.count_nonzero(~right), np.count_nonzero(right)), dtype=np.min_scalar_type(int(width)))
+    for k in range(width):
+        there = lengths > k
+        total += (letters[~right, k][:, None] != letters[right, k]) & there[~right][:, None] & there[right]
+    return total
 
 
 def group_profile(items: DataFrame, group: str = "panel", value: str = "value") -> DataFrame:

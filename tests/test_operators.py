@@ -156,6 +156,17 @@ def test_hamming_fixture(spark):
     assert [r[0] for r in one.select(hamming_distance("a", "b")).collect()] == [1, 0]
 
 
+def test_distance_counts_equal_all_pairs(spark):
+    values = ["", "A", "AB", "AB", "ab", "é\U0001f600b", "é\U0001f601b", "AB\0", "AB\0x", None, " AB", "B" * 300]
+    df = spark.createDataFrame([(p, i, v) for p in ("p", "q", None) for i, v in enumerate(values)], "panel string, seq_id long, value string")
+    df = df.where("value is not null")
+    want = hamming_pairs(df, tile=4).groupBy("panel", "distance").count().collect()
+    got = hamming_distance_counts(df, tile=4)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with" not in plan and "Join Inner, ((_ta" not in plan  # no row for every pair
+
+
 def test_truncation(spark):
     df = spark.createDataFrame([(2.7,), (-2.7,), (NAN,), (float("inf"),), (1e300,), (None,)], "x double")
     assert [r[0] for r in df.select(truncate_toward_zero("x")).collect()] == [2, -2, None, None, None, None]
