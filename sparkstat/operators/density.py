@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkstat.functions.numeric import is_finite
 
 _CHUNK = 2048
+#: Values of a group that one task adds up, and parts of a group, above which parts grow instead.
+_PART_ROWS, _MOST_PARTS = 20_000, 1_000
 
 
 def scott_factor(n: Column) -> Column:
@@ -24,31 +26,21 @@ def silverman_factor(n: Column) -> Column:
     return F.pow(n * 3.0 / 4.0, F.lit(-0.2))
 
 
-def _kernel_partials(batches):
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        out = []
-        for key, grp in pdf.groupby("_key", sort=False):
-            vals, counts = np.unique(grp["_x"].to_numpy(), return_counts=True)
-            lo, hi, h, points = grp["_lo"].iloc[0], grp["_hi"].iloc[0], grp["_h"].iloc[0], int(grp["_g"].iloc[0])
-            k = np.arange(points, dtype=np.float64)
-            grid = lo + k * (hi - lo) / (points - 1)
-            best = np.full(points, -np.inf)
-            total = np.zeros(points)
-            for start in range(0, len(vals), _CHUNK):
-                v = vals[start:start + _CHUNK]
-                c = counts[start:start + _CHUNK].astype(np.float64)
-                z = (grid[None, :] - v[:, None]) / h
-                e = -0.5 * z * z
-                m = e.max(axis=0)
-                new_best = np.maximum(best, m)
-                total = total * np.exp(best - new_best) + (c[:, None] * np.exp(e - new_best[None, :])).sum(axis=0)
-                best = new_best
-            out.append(pd.DataFrame({"_key": key, "grid_idx": np.arange(points, dtype=np.int32),
-                                     "x": grid, "_lmax": best, "_sum": total}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+def _grid(first: dict, points: int) -> np.ndarray:
+    return first["_lo"] + np.arange(points, dtype=np.float64) * (first["_hi"] - first["_lo"]) / (points - 1)
+
+
+def _log_kernels(values: np.ndarray, grid: np.ndarray, h: float) -> np.ndarray:
+    """Logarithm of the kernels' sum at every grid point; the exponents are shifted, so that it is finite."""
+    values, counts = np.unique(values, return_counts=True)
+    best, total = np.full(len(grid), -np.inf), np.zeros(len(grid))
+    for start in range(0, len(values), _CHUNK):
+        z = (grid[None, :] - values[start:start + _CHUNK, None]) / h
+        e = -0.5 * z * z
+        new_best = np.maximum(best, e.max(axis=0))
+        total = total * np.exp(best - new_best) + (counts[start:start + _CHUNK, None] * np.exp(e - new_best[None, :])).sum(axis=0)
+        best = new_best
+    return best + np.log(total)
 
 
 def gaussian_kde(
@@ -62,9 +54,8 @@ def gaussian_kde(
 
     The bandwidth is ``factor * stddev_samp`` with ``factor`` Scott's n^(-1/5) by default, a
     number, or a function of the count column. Groups with fewer than two finite values or
-    zero variance give no rows. Each task evaluates the kernel for the values it holds and
-    emits 1,000 partial log-sum-exp terms per group, so the shuffle is bounded by the grid,
-    not the data; the exponent shift keeps a tiny bandwidth from underflowing every cell.
+    zero variance give no rows. A group's values are dealt into parts, whose sums travel as one
+    packed row each, so that few bytes are shuffled besides the values themselves.
     """
     vals = df.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_x")).filter(is_finite("_x"))
     stats = vals.groupBy("_key").agg(
@@ -77,30 +68,21 @@ def gaussian_kde(
         factor = bandwidth_factor(F.col("_n"))
     else:
         factor = F.lit(float(bandwidth_factor))
-    stats = stats.select("_key", "_lo", "_hi", (factor * F.col("_sd")).alias("_h"), F.lit(grid_points).alias("_g"))
-    joined = vals.join(stats, "_key")
-    partial = joined.mapInPandas(
-        _kernel_partials, "_key string, grid_idx int, x double, _lmax double, _sum double"
-    ).filter(F.col("_sum") > 0)
-    partial = partial.withColumn("_l", F.col("_lmax") + F.ln("_sum"))
-    peak = partial.groupBy("_key", "grid_idx").agg(F.max("_l").alias("_pk"))
-    cell = (
-        partial.join(peak, ["_key", "grid_idx"])
-        .groupBy("_key", "grid_idx", "x", "_pk")
-        .agg(F.sum(F.exp(F.col("_l") - F.col("_pk"))).alias("_s"))
-        .withColumn("_log", F.col("_pk") + F.ln("_s"))
-    )
-    w = Window.partitionBy("_key")
-    cell = cell.withColumn("_top", F.max("_log").over(w))
-    cell = cell.withColumn("_e", F.exp(F.col("_log") - F.col("_top")))
-    grid = stats.select("_key", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("grid_idx"))
-    grid = grid.join(stats.select("_key", "_lo", "_hi"), "_key").withColumn(
-        "_gx", F.col("_lo") + F.col("grid_idx") * (F.col("_hi") - F.col("_lo")) / (grid_points - 1)
-    )
-    full = grid.join(cell.select("_key", "grid_idx", "_e"), ["_key", "grid_idx"], "left").withColumn(
-        "_e", F.coalesce("_e", F.lit(0.0))
-    )
-    full = full.withColumn("_tot", F.sum("_e").over(w))
-    return full.select(
-        F.col("_key").alias(key), "grid_idx", F.col("_gx").alias("x"), (F.col("_e") / F.col("_tot")).alias("mass")
-    )
+    parts = F.least(F.lit(_MOST_PARTS), F.ceil(F.col("_n") / _PART_ROWS))
+    stats = stats.select("_key", "_lo", "_hi", (factor * F.col("_sd")).alias("_h"), parts.alias("_parts"))
+    kind = df.schema[key].dataType.simpleString()
+
+    def add_up(part: pa.Table) -> pa.Table:
+        first = part.slice(0, 1).to_pylist()[0]
+        logs = _log_kernels(part["_x"].to_numpy(), _grid(first, grid_points), first["_h"])
+        return part.select(["_key", "_lo", "_hi"]).slice(0, 1).append_column("_logs", pa.array([logs.tobytes()]))
+
+    def share_out(sums: pa.Table) -> pa.Table:
+        logs = np.stack([np.frombuffer(b) for b in sums["_logs"].to_pylist()])
+        cells = np.exp(logs - logs.max()).sum(axis=0)
+        return pa.table({key: pa.repeat(sums["_key"][0], grid_points), "grid_idx": np.arange(grid_points, dtype=np.int32),
+                         "x": _grid(sums.slice(0, 1).to_pylist()[0], grid_points), "mass": cells / cells.sum()})
+
+    dealt = vals.join(stats, "_key").withColumn("_part", F.pmod(F.xxhash64("_x"), "_parts"))
+    sums = dealt.groupBy("_key", "_part").applyInArrow(add_up, f"_key {kind}, _lo double, _hi double, _logs binary")
+    return sums.groupBy("_key").applyInArrow(share_out, f"`{key}` {kind}, grid_idx int, x double, mass double")

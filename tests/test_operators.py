@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sparkstat.functions.means import rowwise_geometric_mean, rowwise_harmonic_mean
 from sparkstat.functions.numeric import truncate_toward_zero
 from sparkstat.functions.strings import hamming_distance
+from sparkstat.operators import density
 from sparkstat.operators import metrics as M
 from sparkstat.operators.density import gaussian_kde
 from sparkstat.operators.distance import hamming_distance_counts, hamming_pairs
@@ -143,6 +144,18 @@ def test_kde_tiny_bandwidth_still_sums_to_one(spark):
     assert got["mass"].sum() == pytest.approx(1.0)
 
 
+def test_kde_adds_up_parts_without_shuffling_grid_points(spark, monkeypatch):
+    monkeypatch.setattr(density, "_PART_ROWS", 50)
+    values = np.append(np.random.default_rng(3).normal(size=400), [0.5] * 30)
+    df = spark.createDataFrame([("s", float(v)) for v in values], "series string, x double")
+    found = gaussian_kde(df, "series", "x", grid_points=100)
+    grid = np.linspace(values.min(), values.max(), 100)
+    mass = np.exp(-0.5 * ((grid[:, None] - values) / (len(values) ** -0.2 * values.std(ddof=1))) ** 2).sum(axis=1)
+    np.testing.assert_allclose(found.orderBy("grid_idx").toPandas()["mass"], mass / mass.sum(), rtol=1e-9)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "grid_idx" in line]
+
+
 def test_hamming_fixture(spark):
     values = ["AATGC", "AATGC", "ATGCC", "CGTGC", "GGTGC", "TGTGC"]
     df = spark.createDataFrame([("p", i, v) for i, v in enumerate(values)], "panel string, seq_id long, value string")
