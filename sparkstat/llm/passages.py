@@ -32,6 +32,8 @@ TRIGGER = 16
 TRIGGER_GROUP, PHRASE_GROUP = 64 << 20, 8 << 20
 #: Phrases with a trigger above which they are taken apart into passages.
 MOST_PHRASES = 10_000
+#: Bytes that are parsed together, so few that their hashes stay near the processor.
+PARSED_NEAR = 16_384
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -55,6 +57,24 @@ def unpack_hashes(data: list[bytes]) -> np.ndarray:
     return np.pad(short, ((0, 0), (0, 2))).view("<u8")[:, 0]
 
 
+def least_hashes(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of the smallest hash among every ``width`` in a row, and that hash.
+
+    A hash covers a word of eight bytes and the next one; ``words`` begin at every byte.
+    """
+    least = words[:-8] * MIX[0] ^ words[8:] * MIX[1]
+    least = (least ^ least >> np.uint64(29)) * MIX[2]
+    least ^= least >> np.uint64(32)
+    place, span = np.arange(len(least), dtype=np.int32), 1
+    while span < width:
+        step = min(span, width - span)
+        later = least[step:] < least[:-step]
+        place = np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
+        span += step
+    return place, least
+
+
 class Block:
     """Whole documents that are parsed together: ids, sizes and their bytes on end."""
 
@@ -74,16 +94,11 @@ class Block:
             self.trigger = np.empty(0, np.uint64)
             return
         words = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        hashes = words[:-8] * MIX[0] ^ words[8:] * MIX[1]
-        hashes = (hashes ^ hashes >> np.uint64(29)) * MIX[2]
-        hashes ^= hashes >> np.uint64(32)
-        least, place, span = hashes, np.arange(len(hashes), dtype=np.int32), 1
-        while span < width:
-            step = min(span, width - span)
-            later = least[step:] < least[:-step]
-            least = np.where(later, least[step:], least[:-step])
-            place = np.where(later, place[step:], place[:-step])
-            span += step
+        place, trigger = np.empty(starts, np.int32), np.empty(starts, np.uint64)
+        for at in range(0, starts, PARSED_NEAR):
+            end = min(at + PARSED_NEAR, starts)
+            place[at:end], trigger[at:end] = least_hashes(words[at : end + width + 7], width)
+            place[at:end] += at
         whole = np.ones(len(self.data), dtype=bool)
         crossing = (self.ends[:, None] - np.arange(1, self.length)).ravel()
         whole[crossing[crossing >= 0]] = False
@@ -92,7 +107,7 @@ class Block:
         begins = np.concatenate([[0], cut]) if len(at) else cut
         self.first = at[begins]
         self.last = at[np.append(begins[1:], len(at)) - 1] if len(at) else at
-        self.trigger = hashes[place[self.first]] & np.uint64((1 << 48) - 1)
+        self.trigger = trigger[self.first] & np.uint64((1 << 48) - 1)
         self.owner = self.ids[np.searchsorted(self.ends, self.first, side="right")]
 
     def take_apart(self, triggers: np.ndarray) -> np.ndarray:
@@ -119,6 +134,12 @@ class Block:
         return key
 
 
+def suffix_order(text: np.ndarray, start: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The order of suffixes; numbers sort faster, so their first eight bytes go before the rest."""
+    order = np.argsort(np.ndarray((len(text) - 7,), ">u8", text, strides=(1,))[start].astype(np.uint64))
+    return order[np.argsort(suffixes[order], kind="stable")]
+
+
 def make_blocks(df: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Store the documents as compressed blocks of about 8 MB, the unit of all later steps."""
     rows = df.select(column(doc_id).cast("long").alias("id"), F.coalesce(column(text).cast("string"), F.lit("")).alias("text"))
@@ -227,7 +248,7 @@ def repeated_phrases(blocks: DataFrame, triggers: DataFrame, frequent: Broadcast
         start = np.arange(count.sum()) + np.repeat(offset - base, count)
         # The suffix array of the dictionary, sorted as deep as a passage is long.
         suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[start].view(f"S{length}")[:, 0]
-        order = np.argsort(suffixes, kind="stable")
+        order = suffix_order(text, start, suffixes)
         ranked = suffixes[order]
         runs = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         least = np.minimum.reduceat(np.repeat(earliest, count)[order], runs)

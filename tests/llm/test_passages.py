@@ -1,6 +1,8 @@
 import hashlib
 
+import numpy as np
 import pytest
+import zstandard
 
 from sparkstat.llm import jobs, passages
 from sparkstat.llm.passages import drop_repeated_passages
@@ -61,3 +63,22 @@ def test_common_passage_after_different_texts_is_spread(spark, monkeypatch):
            for r in drop_repeated_passages(frame, "id", "text").collect()]
     assert sorted(got) == plain(docs)
     assert max(sorted_parts) < 0.2 * sum(sorted_parts)
+
+
+def test_parse_in_pieces_cuts_alike(monkeypatch):
+    data = np.random.default_rng(4).integers(97, 100, size=3000).astype(np.uint8).tobytes()
+    packed = passages.pack(np.arange(3)), passages.pack(np.array([1000, 40, 1960])), zstandard.compress(data)
+    found = []
+    for near in (10_000, 64):
+        monkeypatch.setattr(passages, "PARSED_NEAR", near)
+        found.append(passages.Block(*packed, 50))
+    whole, pieces = found
+    assert all(np.array_equal(getattr(whole, n), getattr(pieces, n)) for n in ("first", "last", "trigger", "owner"))
+    assert len(whole.first) > 50
+
+
+def test_suffixes_are_sorted_to_their_end():
+    text = np.frombuffer(b"abcdefghz" * 20 + b"abcdefgha" * 20, np.uint8)
+    start = np.arange(len(text) - 49)
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, 50)[start].view("S50")[:, 0]
+    assert np.array_equal(suffixes[passages.suffix_order(text, start, suffixes)], np.sort(suffixes))
