@@ -50,7 +50,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     members = rows.select("doc_id", "place").join(groups.select("place", "component_id"), "place")
     first = members.groupBy("component_id").agg(F.min(member).alias("first")).select("first.place")
-    return _unpacked(rows.join(materialize(first), "place", "left_semi"), docs)
+    return _unpacked(_at_places(rows, first), docs)
+
+
+def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows whose ``place`` is among ``places``.
+
+    Places travel to the rows as one bit each, so that no text is shuffled however many there are.
+    """
+    bits = materialize(places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number("place")).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sparkstat.session import materialize
 
@@ -27,3 +29,15 @@ def test_clashing_names_and_repeated_ids(spark, odd):
         kept = stage(spark, docs, odd)
         assert kept.columns == docs.columns and all(r["hit_items"] == r["__id"] == r["component_id"] for r in kept.collect())
         assert kept.count() == (2 if name == "SimHash near-dedup" else 5)
+
+
+def test_choosing_rows_by_place_shuffles_no_text(spark):
+    rows = spark.range(100_000, numPartitions=3).select(F.col("id").cast("string").alias("text"), F.monotonically_increasing_id().alias("place"))
+    # Big tables are never broadcast on their own account.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline._at_places(materialize(rows), materialize(rows.where("text % 7 in (0, 3)").select("place")))
+        assert {int(r["text"]) for r in kept.collect()} == {i for i in range(100_000) if i % 7 in (0, 3)}
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
