@@ -54,18 +54,23 @@ def hamming_distance_counts(
     """Number of ordered pairs at each distance per group, without materialising the pairs.
 
     Equal strings are collapsed first and pairs of distinct strings are weighted by the
-    product of their multiplicities, so the work is quadratic in distinct strings only.
+    product of their multiplicities, so the work is quadratic in distinct strings only. Two
+    tiles meet once, since a pair is as far apart in either order.
     """
     distinct = items.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     left, right = _tiled_sides(distinct, group, tile)
-    sides = [side.select(F.col(group).alias("_g"), "_ta", "_tb", F.lit(i).alias("_side"), F.col(value).alias("_v"), "_c")
+    sides = [side.select(F.col(group).alias("_g"), "_ta", "_tb", F.lit(i).alias("_side"), F.col(value).alias("_v"), "_c").where("_ta <= _tb")
              for i, side in enumerate((left, right))]
     kind = items.schema[group].dataType.simpleString()
 
     def count(tile: pa.Table) -> pa.Table:
         strings, sizes, right = tile["_v"].to_pylist(), tile["_c"].to_numpy(), tile["_side"].to_numpy() == 1
-        distances = _distances(strings, right)
-        pairs = np.bincount(distances.ravel(), np.outer(sizes[~right], sizes[right]).ravel()).astype(np.int64)
+        # In order of size, strings that occur equally often are next to each other.
+        order = np.lexsort((sizes, right))
+        strings, sizes, right = [strings[i] for i in order], sizes[order], right[order]
+        pairs = _pair_counts(_distances(strings, right), sizes[~right], sizes[right])
+        if tile["_ta"][0] != tile["_tb"][0]:
+            pairs *= 2
         found = np.flatnonzero(pairs)
         return pa.table([pa.repeat(tile["_g"][0], len(found)), pa.array(found, pa.int32()), pairs[found]], names=["g", "distance", "pairs"])
 
@@ -83,12 +88,29 @@ def _distances(strings: list[str], right: np.ndarray) -> np.ndarray:
     known, letters = np.unique(letters, return_inverse=True)
     letters = letters.reshape(-1, width).astype(np.min_scalar_type(len(known)))
     total = np.zeros((np.count_nonzero(~right), np.count_nonzero(right)), dtype=np.min_scalar_type(int(width)))
+    unlike = np.empty(total.shape, dtype=bool)
     for k in range(width):
         there = lengths > k
-        total += (letters[~right, k][:, None] != letters[right, k]) & there[~right][:, None] & there[right]
+        np.not_equal(letters[~right, k][:, None], letters[right, k], out=unlike)
+        if not there.all():
+            unlike &= there[~right][:, None]
+            unlike &= there[right]
+        total += unlike.view(np.uint8)
     return total
 
 
+def _pair_counts(distances: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pairs at each distance, if the strings of both sides occur ``left`` and ``right`` times, in ascending order."""
+    pairs = np.zeros(int(distances.max(initial=0)) + 1, dtype=np.int64)
+    (rows, tops), (columns, starts) = (np.unique(s, return_index=True) for s in (left, right))
+    for a, top, bottom in zip(rows, tops, [*tops[1:], len(left)]):
+        for b, start, end in zip(columns, starts, [*starts[1:], len(right)]):
+            block = distances[top:bottom, start:end]
+            found = np.bincount(block.ravel()) if block.size < len(pairs) * 64 else np.array([np.count_nonzero(block == d) for d in range(len(pairs))])
+            pairs[: len(found)] += a * b * found
+    return pairs
+
+
 def group_profile(items: DataFrame, group: str = "panel", value: str = "value") -> DataFrame:
     """Item count and string length range per group."""
     return items.groupBy(group).agg(
